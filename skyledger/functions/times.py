@@ -65,10 +65,14 @@ def status_update_instant(text: Column | str) -> Column:
     return F.when(c.rlike(_UPDATED_RE), F.concat(c, F.lit("Z")).try_cast("timestamp"))
 
 
+# Epoch seconds of 9999-12-31T23:59:59Z, the last instant a timestamp holds.
+MAX_EPOCH_SECONDS = 253402300799
+
+
 def epoch_instant(seconds: Column | str) -> Column:
-    """Epoch seconds to a UTC instant."""
+    """Epoch seconds to a UTC instant; null beyond the range of a timestamp."""
     c = F.col(seconds) if isinstance(seconds, str) else seconds
-    return F.timestamp_seconds(c)
+    return F.when(F.abs(c) <= F.lit(MAX_EPOCH_SECONDS), F.timestamp_seconds(c))
 
 
 def utc_date(ts: Column | str) -> Column:
