@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.search import UNSET
+
 from skyledger.operators import latest as L
 from skyledger.operators import positions as P
 from skyledger.sources import json_lines as J
@@ -90,14 +92,13 @@ def position_search(spark: SparkSession, base_dir: str, q: str = "xq-ab 7") -> D
     )
 
 
-_UNSET = object()
 
 
 def position_filter(
-    spark: SparkSession, base_dir: str, onground=True, origin=_UNSET, destination="",
+    spark: SparkSession, base_dir: str, onground=True, origin=UNSET, destination="",
 ) -> DataFrame:
     from skyledger.functions.search import equals_filter
 
     stored = stored_positions(spark, base_dir)
-    cond = equals_filter({"onground": onground, "origin": origin, "destination": destination}, unset=_UNSET)
+    cond = equals_filter({"onground": onground, "origin": origin, "destination": destination})
     return stored.where(cond).select("aircraft_id", "last_update", "origin", "destination")
