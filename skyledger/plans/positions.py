@@ -102,3 +102,13 @@ def position_filter(
     stored = stored_positions(spark, base_dir)
     cond = equals_filter({"onground": onground, "origin": origin, "destination": destination})
     return stored.where(cond).select("aircraft_id", "last_update", "origin", "destination")
+
+
+def corrupt_record_quarantine_load(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Write corrupt position lines to a side location; return them as stored there."""
+    from skyledger.session import new_run_dir
+
+    side = (root or new_run_dir(spark, "quarantine")) + "/quarantine"
+    scanned = J.scan_lines(read_table(spark, base_dir, POSITION_LINES))
+    J.quarantine_corrupt(scanned, side)
+    return spark.read.parquet(side).select("line_id", "file_name", "line_no", "line")

@@ -214,3 +214,26 @@ def cascade_delete_tables(spark: SparkSession, base_dir: str) -> dict[str, tuple
         "flight_statuses": (st, D.flights_without_deleted(st, deleted)),
         "flight_trackings": (tr, tr),
     }
+
+
+def cascade_delete(spark: SparkSession, base_dir: str, root: str | None = None, version: str = "after-deletes") -> DataFrame:
+    """Apply delete edits with their cascade and write each changed table as a new version.
+
+    Positions have no key to airlines or airports, so they are not touched
+    and keep their current version.  Counts are observed on the writes.
+    """
+    from skyledger.plans.loads import _observed, _run_root
+    from skyledger.sources.store import write_load
+
+    root = _run_root(spark, "cascade-delete", root)
+    rows = []
+    for table, (before, after) in cascade_delete_tables(spark, base_dir).items():
+        n_before = before.count()
+        if after is before:
+            n_after = n_before
+        else:
+            after, obs = _observed(after, table)
+            write_load(after, root, table, version)
+            n_after = obs.get["rows"]
+        rows.append((table, int(n_before), int(n_after)))
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")

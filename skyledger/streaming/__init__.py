@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming loads and running reports."""
