@@ -33,3 +33,22 @@ def split_schedule_documents(documents: DataFrame) -> tuple[DataFrame, DataFrame
     """(valid documents, invalid documents with their errors)."""
     checked = documents.select("*", Q.schedule_document_errors().alias("errors"))
     return checked.where(F.size("errors") == 0).drop("errors"), checked.where(F.size("errors") > 0)
+
+
+def _routed(spark: SparkSession, checked: DataFrame, flag: str, purpose: str, root: str | None) -> DataFrame:
+    """Write checked rows split by their flag; the false side is the reject output."""
+    from skyledger.session import new_run_dir
+
+    path = (root or new_run_dir(spark, purpose)) + "/checked"
+    checked.write.mode("overwrite").partitionBy(flag).parquet(path)
+    return spark.read.schema(checked.schema).parquet(path).select(*checked.columns)
+
+
+def validate_schedules_routed(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """validate_schedules, with invalid documents routed to ``valid=false`` of the written output."""
+    return _routed(spark, validate_schedules(spark, base_dir), "valid", "validate-schedules", root)
+
+
+def validate_positions_routed(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """validate_positions, with invalid reports routed to ``valid=false`` of the written output."""
+    return _routed(spark, P.validate_positions(position_jobs.reports(spark, base_dir)), "valid", "validate-positions", root)

@@ -237,3 +237,14 @@ def cascade_delete(spark: SparkSession, base_dir: str, root: str | None = None,
             n_after = obs.get["rows"]
         rows.append((table, int(n_before), int(n_after)))
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
+
+
+def apply_status_updates_version(spark: SparkSession, base_dir: str, root: str | None = None,
+                                 version: str = "updated") -> DataFrame:
+    """apply_status_updates, written as a new version of flight_statuses and read back."""
+    from skyledger.plans.loads import STATUSES, _run_root
+    from skyledger.sources.store import read_stored, write_load
+
+    root = _run_root(spark, "status-updates", root)
+    write_load(apply_status_updates(spark, base_dir), root, STATUSES, version)
+    return read_stored(spark, root, STATUSES).drop("load_id")
