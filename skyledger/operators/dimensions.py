@@ -48,6 +48,24 @@ def scheduled_items_with_statuses(feed: DataFrame) -> DataFrame:
     return S.items(feed, scheduled_only=True).where(F.size("i.statusDetails") > 0)
 
 
+def feed_codes(feed: DataFrame) -> DataFrame:
+    """Distinct (entity, code) pairs of Scheduled snapshots, from one scan of the feed."""
+    pairs = F.explode(F.array(
+        F.struct(F.lit(AIRLINE).alias("entity"), F.col("i.carrier.iata").alias("code")),
+        F.struct(F.lit(AIRPORT).alias("entity"), F.col("i.departure.airport.iata").alias("code")),
+        F.struct(F.lit(AIRPORT).alias("entity"), F.col("i.arrival.airport.iata").alias("code")),
+    )).alias("p")
+    return scheduled_items_with_statuses(feed).select(pairs).select("p.entity", "p.code").distinct()
+
+
+def upsert_dimensions(records: DataFrame, codes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(airlines, airports) from current records and the feed's (entity, code) pairs."""
+    return (
+        add_unseen_codes(existing_rows(records, AIRLINE), codes.where(F.col("entity") == AIRLINE).select("code")),
+        add_unseen_codes(existing_rows(records, AIRPORT), codes.where(F.col("entity") == AIRPORT).select("code")),
+    )
+
+
 def feed_airline_codes(feed: DataFrame) -> DataFrame:
     """Distinct carrier codes of Scheduled snapshots, rejected ones included."""
     return scheduled_items_with_statuses(feed).select(F.col("i.carrier.iata").alias("code")).distinct()

@@ -32,12 +32,26 @@ def _code_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     ])
 
 
+def dimensions(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(airlines, airports): current records plus the feed codes they lack.
+
+    Both come from one scan of the feed's codes.  The result is small (one
+    row per code) and is checkpointed to the shared checkpoint folder, so the
+    several joins of a listing reuse it instead of rescanning the feed.
+    """
+    from skyledger.session import work_root
+
+    work_root(spark)
+    codes = D.feed_codes(_code_feed(spark, base_dir)).checkpoint(eager=True)
+    return D.upsert_dimensions(records(spark, base_dir), codes)
+
+
 def airlines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.upsert_airlines(records(spark, base_dir), _code_feed(spark, base_dir))
+    return dimensions(spark, base_dir)[0]
 
 
 def airports(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.upsert_airports(records(spark, base_dir), _code_feed(spark, base_dir))
+    return dimensions(spark, base_dir)[1]
 
 
 def upsert_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -53,11 +67,8 @@ def upsert_airports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def resolve_dimension_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    keyed = D.resolve_dimension_keys(
-        schedule_jobs.flights(spark, base_dir),
-        D.with_keys(airlines(spark, base_dir)),
-        D.with_keys(airports(spark, base_dir)),
-    )
+    al, ap = dimensions(spark, base_dir)
+    keyed = D.resolve_dimension_keys(schedule_jobs.flights(spark, base_dir), D.with_keys(al), D.with_keys(ap))
     return keyed.select(
         *S.SNAPSHOT_KEY, "carrier_iata", "departure_iata", "arrival_iata",
         "airline_id", "departure_airport_id", "arrival_airport_id",
@@ -73,7 +84,7 @@ def airport_listing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def flight_listing_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return LS.flight_listing(schedule_jobs.flights(spark, base_dir), airlines(spark, base_dir), airports(spark, base_dir))
+    return LS.flight_listing(schedule_jobs.flights(spark, base_dir), *dimensions(spark, base_dir))
 
 
 def flight_listing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -94,7 +105,7 @@ def status_rows_with_flight(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def status_listing_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return LS.status_listing(status_rows_with_flight(spark, base_dir), airlines(spark, base_dir), airports(spark, base_dir))
+    return LS.status_listing(status_rows_with_flight(spark, base_dir), *dimensions(spark, base_dir))
 
 
 def status_listing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -107,8 +118,7 @@ def formatted_times(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def entity_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return LS.entity_labels(
-        airlines(spark, base_dir), airports(spark, base_dir),
-        schedule_jobs.flights(spark, base_dir), status_rows_with_flight(spark, base_dir),
+        *dimensions(spark, base_dir), schedule_jobs.flights(spark, base_dir), status_rows_with_flight(spark, base_dir),
     )
 
 
@@ -165,7 +175,7 @@ def status_filter(spark: SparkSession, base_dir: str, state="Landed", airline_na
 
 
 def facet_values(spark: SparkSession, base_dir: str) -> DataFrame:
-    al, ap = airlines(spark, base_dir), airports(spark, base_dir)
+    al, ap = dimensions(spark, base_dir)
     fl = LS.with_dimension_columns(schedule_jobs.flights(spark, base_dir), al, ap)
     st = LS.with_dimension_columns(status_rows_with_flight(spark, base_dir), al, ap)
     tr = position_jobs.stored_positions(spark, base_dir)
@@ -200,19 +210,16 @@ def apply_status_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.apply_status_updates(S.status_rows(timed), targets, read_table(spark, base_dir, STATUS_UPDATES))
 
 
-def cascade_delete_tables(spark: SparkSession, base_dir: str) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """(before, after) of each table once delete edits cascade."""
+def cascade_delete_tables(spark: SparkSession, base_dir: str) -> dict:
+    """Each table before the deletes, with the function that applies them (None: untouched)."""
     deleted = D.deleted_codes(read_table(spark, base_dir, REFERENCE_EDITS))
-    al, ap = airlines(spark, base_dir), airports(spark, base_dir)
-    fl = schedule_jobs.flights(spark, base_dir)
-    st = status_rows_with_flight(spark, base_dir)
-    tr = position_jobs.stored_positions(spark, base_dir)
+    al, ap = dimensions(spark, base_dir)
     return {
-        "airlines": (al, D.without_deleted(al, deleted, D.AIRLINE)),
-        "airports": (ap, D.without_deleted(ap, deleted, D.AIRPORT)),
-        "flights": (fl, D.flights_without_deleted(fl, deleted)),
-        "flight_statuses": (st, D.flights_without_deleted(st, deleted)),
-        "flight_trackings": (tr, tr),
+        "airlines": (al, lambda df: D.without_deleted(df, deleted, D.AIRLINE)),
+        "airports": (ap, lambda df: D.without_deleted(df, deleted, D.AIRPORT)),
+        "flights": (schedule_jobs.flights(spark, base_dir), lambda df: D.flights_without_deleted(df, deleted)),
+        "flight_statuses": (status_rows_with_flight(spark, base_dir), lambda df: D.flights_without_deleted(df, deleted)),
+        "flight_trackings": (position_jobs.stored_positions(spark, base_dir), None),
     }
 
 
@@ -220,22 +227,23 @@ def cascade_delete(spark: SparkSession, base_dir: str, root: str | None = None,
     """Apply delete edits with their cascade and write each changed table as a new version.
 
     Positions have no key to airlines or airports, so they are not touched
-    and keep their current version.  Counts are observed on the writes.
+    and keep their current version.  Both counts of a table come from one
+    write: the rows entering the delete step are observed on the way.
     """
     from skyledger.plans.loads import _observed, _run_root
     from skyledger.sources.store import write_load
 
     root = _run_root(spark, "cascade-delete", root)
     rows = []
-    for table, (before, after) in cascade_delete_tables(spark, base_dir).items():
-        n_before = before.count()
-        if after is before:
-            n_after = n_before
-        else:
-            after, obs = _observed(after, table)
-            write_load(after, root, table, version)
-            n_after = obs.get["rows"]
-        rows.append((table, int(n_before), int(n_after)))
+    for table, (before, apply_deletes) in cascade_delete_tables(spark, base_dir).items():
+        if apply_deletes is None:
+            n = before.count()
+            rows.append((table, int(n), int(n)))
+            continue
+        before, before_obs = _observed(before, table + "_before")
+        after, after_obs = _observed(apply_deletes(before), table + "_after")
+        write_load(after, root, table, version)
+        rows.append((table, int(before_obs.get["rows"]), int(after_obs.get["rows"])))
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
 
 
