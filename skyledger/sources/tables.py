@@ -23,8 +23,24 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has task slots.
+
+    A feed that arrives as a few large files (nested envelopes are large rows)
+    is read by a few tasks only, and every narrow step after the scan
+    (explodes, parsing, checks) would run on those few cores.  A round-robin
+    repartition spreads the rows over the default parallelism.  Large inputs
+    already have more partitions than slots and are left as they are, so they
+    pay no extra shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base_dir, name))
+    return spread(spark.read.parquet(table_path(base_dir, name)))
 
 
 def prune_schema(schema: StructType, paths: list[str]) -> StructType:
@@ -66,4 +82,4 @@ def read_columns(spark: SparkSession, base_dir: str, name: str, paths: list[str]
     """Read only the listed (possibly nested) columns of a table."""
     path = table_path(base_dir, name)
     full = spark.read.parquet(path).schema
-    return spark.read.schema(prune_schema(full, paths)).parquet(path)
+    return spread(spark.read.schema(prune_schema(full, paths)).parquet(path))

@@ -7,9 +7,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_fact_building_is_one_narrow_stage(spark, data_root):
+def test_fact_building_has_no_keyed_shuffle(spark, data_root):
+    # The only exchange allowed is the round-robin spread of a scan with fewer
+    # partitions than task slots; nothing is shuffled by key.
     plan = _plan(schedule.flight_facts(spark, f"{data_root}/sf0.001"))
-    assert "Exchange" not in plan
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
@@ -29,3 +31,13 @@ def test_no_python_udfs_anywhere(spark, data_root):
 def test_aggregations_are_partial(spark, data_root):
     plan = _plan(schedule.delay_totals_by_airline(spark, f"{data_root}/sf0.001"))
     assert "partial_count" in plan
+
+
+def test_spread_leaves_wide_scans_alone(spark):
+    from skyledger.sources.tables import spread
+
+    slots = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, numPartitions=slots * 2)
+    assert spread(wide).rdd.getNumPartitions() == slots * 2
+    narrow = spark.range(0, 1000, numPartitions=1)
+    assert spread(narrow).rdd.getNumPartitions() == slots
