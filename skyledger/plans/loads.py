@@ -45,23 +45,39 @@ def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
 
-def add_dimension_codes(spark: SparkSession, root: str, table: str, codes: DataFrame, load_id: str) -> int:
-    """Store codes the table lacks under ``load_id``; keys continue after the largest stored key."""
-    stored = read_stored(spark, root, table, exclude_load=load_id)
-    if stored is not None:
-        codes = codes.join(stored, codes["code"].eqNullSafe(stored["iata_code"]), "left_anti")
-        base = stored.agg(F.coalesce(F.max("id"), F.lit(0)).alias("b")).first()["b"]
-    else:
-        base = 0
-    new = with_global_position(codes.select(F.col("code").alias("iata_code")),
-                               [F.col("iata_code").asc_nulls_first()], "pos")
-    new = new.select(
-        (F.col("pos") + F.lit(base)).alias("id"), "iata_code",
-        *[F.lit(None).cast("string").alias(c) for c in ("icao_code", "faa_code", "name")],
+def add_dimension_codes(spark: SparkSession, root: str, codes: DataFrame, load_id: str) -> dict[str, int]:
+    """Store the (entity, code) pairs the airline and airport tables lack, under ``load_id``.
+
+    New keys continue after the largest stored key of each table.  Both
+    tables are numbered in one distributed pass ordered by (entity, code);
+    the per-entity offsets are two rows.
+    """
+    tables = {D.AIRLINE: AIRLINES, D.AIRPORT: AIRPORTS}
+    bases, unseen = {}, []
+    for entity, table in tables.items():
+        wanted = codes.where(F.col("entity") == entity)
+        stored = read_stored(spark, root, table, exclude_load=load_id)
+        if stored is not None:
+            wanted = wanted.join(stored, wanted["code"].eqNullSafe(stored["iata_code"]), "left_anti")
+            bases[entity] = stored.agg(F.coalesce(F.max("id"), F.lit(0)).alias("b")).first()["b"]
+        else:
+            bases[entity] = 0
+        unseen.append(wanted.select("entity", "code"))
+    numbered = with_global_position(
+        unseen[0].unionByName(unseen[1]), [F.col("entity").asc(), F.col("code").asc_nulls_first()], "pos"
     )
-    new, obs = _observed(new, table)
-    write_load(new, root, table, load_id)
-    return obs.get["rows"]
+    firsts = {r["entity"]: r["first"] for r in numbered.groupBy("entity").agg(F.min("pos").alias("first")).collect()}
+    written = {}
+    for entity, table in tables.items():
+        offset = bases[entity] - firsts.get(entity, 1) + 1
+        new = numbered.where(F.col("entity") == entity).select(
+            (F.col("pos") + F.lit(offset)).alias("id"), F.col("code").alias("iata_code"),
+            *[F.lit(None).cast("string").alias(c) for c in ("icao_code", "faa_code", "name")],
+        )
+        new, obs = _observed(new, table)
+        write_load(new, root, table, load_id)
+        written[table] = obs.get["rows"]
+    return written
 
 
 def load_schedule(spark: SparkSession, feed: DataFrame, root: str, load_id: str) -> LoadReport:
@@ -71,8 +87,7 @@ def load_schedule(spark: SparkSession, feed: DataFrame, root: str, load_id: str)
     break the stored-table rules, go to the schedule rejects with a reason.
     """
     report = LoadReport(load_id)
-    report.rows[AIRLINES] = add_dimension_codes(spark, root, AIRLINES, D.feed_airline_codes(feed), load_id)
-    report.rows[AIRPORTS] = add_dimension_codes(spark, root, AIRPORTS, D.feed_airport_codes(feed), load_id)
+    report.rows.update(add_dimension_codes(spark, root, D.feed_codes(feed), load_id))
 
     timed = S.timed_scheduled_snapshots(feed)
     flights = S.flight_rows(timed, ("sequenceNumber", "status_state", "updated_at"))

@@ -157,3 +157,11 @@ def delay_report_json(spark: SparkSession, base_dir: str, report_time: _dt.datet
 def latest_status_per_flight(spark: SparkSession, base_dir: str) -> DataFrame:
     from skyledger.operators.latest import latest_status_per_flight as latest
     return latest(flights(spark, base_dir, ("sequenceNumber", "received_at", "updated_at", "status_state")))
+
+
+def delay_totals_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.delay_totals_by_route(flights(spark, base_dir, ("departure_delay_minutes",)))
+
+
+def on_time_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.on_time_performance(flights(spark, base_dir))

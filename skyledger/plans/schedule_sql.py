@@ -228,3 +228,19 @@ SELECT sequence_number, snapshots, envelope_id, item_no, status_no, state, updat
   departure_delay, arrival_delay, departure_is_delayed, arrival_is_delayed
 FROM ranked WHERE rn = 1
 """
+
+DELAY_TOTALS_BY_ROUTE_SQL = SNAPSHOTS_CTE + r"""
+SELECT departure_iata, arrival_iata, count(*) AS flights,
+  count(*) FILTER (WHERE departure_is_delayed) AS delayed_departures,
+  count(*) FILTER (WHERE arrival_is_delayed) AS delayed_arrivals,
+  avg(dep_minutes) AS avg_departure_delay_minutes
+FROM flights GROUP BY departure_iata, arrival_iata
+"""
+
+ON_TIME_PERFORMANCE_SQL = SNAPSHOTS_CTE + r"""
+SELECT carrier_iata, count(*) AS rated_arrivals,
+  count(*) FILTER (WHERE epoch_us(actual_arrival_time) - epoch_us(estimated_arrival_time) <= 15 * 60000000) AS on_time_arrivals,
+  (count(*) FILTER (WHERE epoch_us(actual_arrival_time) - epoch_us(estimated_arrival_time) <= 15 * 60000000))::DOUBLE
+    / count(*) AS on_time_rate
+FROM flights WHERE actual_arrival_time IS NOT NULL GROUP BY carrier_iata
+"""
