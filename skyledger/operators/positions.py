@@ -165,16 +165,30 @@ def position_load(reports: DataFrame) -> DataFrame:
     return stored_and_rejected(reports)[0]
 
 
+# Slices ending within this many rows use a top-k sort; longer ones number
+# the whole feed with distributed global positions.
+TOP_K_SLICE_LIMIT = 100_000
+
+
 def position_slice(reports: DataFrame, start: int = 1000, end: int = 2000) -> DataFrame:
     """Distinct reports among the first ``end`` rows that are not among the first ``start``.
 
-    Rows are ordered by receipt time, file and all feed fields, nulls first.
-    The limit is the feature here: only ``end`` rows are kept per partition by
-    a top-k sort, never the whole feed in one task.
+    Rows are ordered by receipt time, file and all feed fields, nulls first;
+    rows tied in every one of those are identical, so the tie order does not
+    matter.  The limit is the feature here: a top-k sort keeps at most
+    ``end`` rows per partition, and past ``TOP_K_SLICE_LIMIT`` the rows are
+    numbered by a range-partitioned global position instead of one task.
     """
     order = [F.col(c).asc_nulls_first() for c in ["received_at", "source_file", *FEED_FIELDS]]
-    head_end = reports.orderBy(*order).limit(end).select(*FEED_FIELDS)
-    head_start = reports.orderBy(*order).limit(start).select(*FEED_FIELDS)
+    if end <= TOP_K_SLICE_LIMIT:
+        head_end = reports.orderBy(*order).limit(end).select(*FEED_FIELDS)
+        head_start = reports.orderBy(*order).limit(start).select(*FEED_FIELDS)
+    else:
+        from skyledger.operators.ranking import with_global_position
+
+        numbered = with_global_position(reports.select("received_at", "source_file", *FEED_FIELDS), order, "_pos")
+        head_end = numbered.where(F.col("_pos") <= end).select(*FEED_FIELDS)
+        head_start = numbered.where(F.col("_pos") <= start).select(*FEED_FIELDS)
     return head_end.subtract(head_start)
 
 

@@ -128,9 +128,14 @@ def listing_page(spark: SparkSession, base_dir: str, page: int = 1, size: int =
     )
 
 
+def flight_rows_with_airline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """flights rows with their airline's name; enough for searching and filtering."""
+    return LS.with_dimension_columns(schedule_jobs.flights(spark, base_dir), dimensions(spark, base_dir)[0])
+
+
 def flight_search(spark: SparkSession, base_dir: str, q: str = "express 1") -> DataFrame:
     return LS.search(
-        flight_listing_rows(spark, base_dir), q,
+        flight_rows_with_airline(spark, base_dir), q,
         ["flight_number", "airline", "departure_iata", "arrival_iata"],
         [*S.SNAPSHOT_KEY, "flight_number", "airline"],
     )
@@ -165,7 +170,7 @@ def flight_filter(
 ) -> DataFrame:
     params = {"airline": airline_name, "departure_iata": departure_iata,
               "arrival_iata": arrival_iata, "flight_type": flight_type}
-    return LS.filter_rows(flight_listing_rows(spark, base_dir), params,
+    return LS.filter_rows(flight_rows_with_airline(spark, base_dir), params,
                           [*S.SNAPSHOT_KEY, "flight_number", "airline"])
 
 
@@ -176,8 +181,8 @@ def status_filter(spark: SparkSession, base_dir: str, state="Landed", airline_na
 
 def facet_values(spark: SparkSession, base_dir: str) -> DataFrame:
     al, ap = dimensions(spark, base_dir)
-    fl = LS.with_dimension_columns(schedule_jobs.flights(spark, base_dir), al, ap)
-    st = LS.with_dimension_columns(status_rows_with_flight(spark, base_dir), al, ap)
+    fl = LS.with_dimension_columns(schedule_jobs.flights(spark, base_dir), al)
+    st = LS.with_dimension_columns(status_rows_with_flight(spark, base_dir), al)
     tr = position_jobs.stored_positions(spark, base_dir)
     parts = [
         LS.facet_counts("airlines", al, {"name": F.col("name")}),

@@ -21,3 +21,17 @@ def test_keys_are_distinct_stable_and_never_null(spark):
     assert one == two
     assert len(set(one.values())) == len(codes)
     assert all(v is not None for v in one.values())
+
+
+def test_long_position_slice_equals_top_k_slice(spark, data_root):
+    from skyledger.operators import positions as P
+
+    reports = spark.read.parquet(f"{data_root}/sf0.01/position_reports.parquet")
+    short = P.position_slice(reports, 3000, 9000)
+    limit = P.TOP_K_SLICE_LIMIT
+    try:
+        P.TOP_K_SLICE_LIMIT = 10
+        long = P.position_slice(reports, 3000, 9000)
+    finally:
+        P.TOP_K_SLICE_LIMIT = limit
+    assert sorted(map(tuple, short.collect()), key=repr) == sorted(map(tuple, long.collect()), key=repr)
