@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 _TRIM = r"(?U)^\s+|\s+$"
 
-# The schedule document contract: (path, kind, max length).  Kinds: "text"
+# The rules of a schedule document: (path, kind, max length).  Kinds: "text"
 # (required, non-blank after trimming), "int" (required), "object" (required
 # nested object whose own fields are listed after it).
 SCHEDULE_DOCUMENT_RULES = [
