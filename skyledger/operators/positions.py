@@ -33,7 +33,7 @@ STORED_MAX_LENGTH = {
     "aircraft_id": 10, "registration": 20, "flight": 10, "callsign": 10, "aircraft_type": 20,
     "origin": 3, "destination": 3, "source_type": 50, "radar_id": 10,
 }
-# Length limits of the feed contract (characters, after trimming white space).
+# Length limits of the feed rules (characters, after trimming white space).
 FEED_MAX_LENGTH = {
     "AircraftId": 10, "Type": 20, "Registration": 20, "Origin": 3, "Destination": 3,
     "Flight": 20, "Callsign": 20, "SourceType": 100,
@@ -120,7 +120,7 @@ _TRIM = r"(?U)^\s+|\s+$"
 
 
 def feed_errors() -> Column:
-    """Feed-contract failures in feed field order.
+    """Feed-rule failures in feed field order.
 
     Every field but RadarId is required.  Text is trimmed of surrounding
     white space first; empty text is ``blank`` and text over its limit
