@@ -23,20 +23,29 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+# Smallest share of the input (bytes on disk) worth a task of its own when
+# a scan is spread; tiny tables are never split into near-empty tasks.
+SPREAD_BYTES_PER_TASK = 64 * 1024
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has task slots.
 
     A feed that arrives as a few large files (nested envelopes are large rows)
     is read by a few tasks only, and every narrow step after the scan
     (explodes, parsing, checks) would run on those few cores.  A round-robin
-    repartition spreads the rows over the default parallelism.  Large inputs
-    already have more partitions than slots and are left as they are, so they
-    pay no extra shuffle.
+    repartition spreads the rows over up to the default parallelism, one task
+    per ``SPREAD_BYTES_PER_TASK`` of input at least.  Large inputs already have
+    more partitions than slots and are left as they are, so they pay no extra
+    shuffle.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    current = df.rdd.getNumPartitions()
+    if current >= slots:
+        return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    target = min(slots, max(1, size // SPREAD_BYTES_PER_TASK))
+    return df.repartition(target) if target > current else df
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

@@ -39,5 +39,7 @@ def test_spread_leaves_wide_scans_alone(spark):
     slots = spark.sparkContext.defaultParallelism
     wide = spark.range(0, 1000, numPartitions=slots * 2)
     assert spread(wide).rdd.getNumPartitions() == slots * 2
-    narrow = spark.range(0, 1000, numPartitions=1)
+    narrow = spark.range(0, 1_000_000, numPartitions=1)
     assert spread(narrow).rdd.getNumPartitions() == slots
+    tiny = spark.range(0, 100, numPartitions=1)
+    assert spread(tiny).rdd.getNumPartitions() == 1
