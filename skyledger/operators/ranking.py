@@ -47,3 +47,26 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
         .withColumn(name, (F.col("_offset") + local + 1).cast("bigint"))
         .drop("_part", "_offset", "_mid")
     )
+
+
+def with_next_row(df: DataFrame, group: list[str], order: list[Column], carry: list[str]) -> DataFrame:
+    """Each row with the ``carry`` columns of the next row of its group, ``next_``-prefixed.
+
+    Rows are numbered over (group, order), which must be a total order, and
+    row ``p`` is joined to row ``p + 1`` on the number.  The join key is
+    unique, so a group holding a large share of the rows spreads over many
+    tasks instead of landing in one, as it would under a window.  The last
+    row of a group has null ``next_`` columns.
+    """
+    numbered = with_global_position(df, [*[F.col(g).asc_nulls_first() for g in group], *order], "_pos")
+    nxt = numbered.select(
+        (F.col("_pos") - 1).alias("_pos"),
+        *[F.col(g).alias(f"_next_group_{i}") for i, g in enumerate(group)],
+        *[F.col(c).alias(f"next_{c}") for c in carry],
+    )
+    joined = numbered.join(nxt, "_pos", "left")
+    same = F.lit(True)
+    for i, g in enumerate(group):
+        same = same & F.col(g).eqNullSafe(F.col(f"_next_group_{i}"))
+    nulls = [F.when(same, F.col(f"next_{c}")).alias(f"next_{c}") for c in carry]
+    return joined.select(*df.columns, *nulls)

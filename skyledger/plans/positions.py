@@ -112,3 +112,7 @@ def corrupt_record_quarantine_load(spark: SparkSession, base_dir: str, root: str
     scanned = J.scan_lines(read_table(spark, base_dir, POSITION_LINES))
     J.quarantine_corrupt(scanned, side)
     return spark.read.parquet(side).select("line_id", "file_name", "line_no", "line")
+
+
+def position_gaps(spark: SparkSession, base_dir: str, min_gap_minutes: int = L.DEFAULT_GAP_MINUTES) -> DataFrame:
+    return L.position_gaps(stored_positions(spark, base_dir), min_gap_minutes)

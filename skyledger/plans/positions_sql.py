@@ -237,3 +237,11 @@ WHERE NOT regexp_full_match(line, '\s*')
            AND json_type(CASE WHEN json_valid(line) THEN CAST(line AS JSON) END) = 'OBJECT'
            AND starts_with(trim(line), '{') AND ends_with(trim(line), '}'), false)
 """
+
+POSITION_GAPS_SQL = STORED_SQL + r"""
+, t AS (SELECT DISTINCT aircraft_id, last_update FROM stored),
+p AS (SELECT aircraft_id, last_update, lead(last_update) OVER (PARTITION BY aircraft_id ORDER BY last_update) AS nxt FROM t)
+SELECT aircraft_id, last_update AS gap_start, nxt AS gap_end,
+  (epoch(nxt) - epoch(last_update)) / 60.0 AS gap_minutes
+FROM p WHERE nxt IS NOT NULL AND (epoch(nxt) - epoch(last_update)) / 60.0 > 30
+"""

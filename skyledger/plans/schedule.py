@@ -165,3 +165,12 @@ def delay_totals_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def on_time_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.on_time_performance(flights(spark, base_dir))
+
+
+def daily_delay_counts_by_airline(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.daily_delay_counts_by_airline(flights(spark, base_dir))
+
+
+def status_transition_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from skyledger.operators.latest import status_transition_counts as transitions
+    return transitions(flights(spark, base_dir, ("sequenceNumber", "received_at", "updated_at", "status_state")))

@@ -244,3 +244,20 @@ SELECT carrier_iata, count(*) AS rated_arrivals,
     / count(*) AS on_time_rate
 FROM flights WHERE actual_arrival_time IS NOT NULL GROUP BY carrier_iata
 """
+
+DAILY_DELAY_COUNTS_BY_AIRLINE_SQL = SNAPSHOTS_CTE + r"""
+SELECT carrier_iata, CAST(estimated_departure_time AS DATE) AS departure_date, count(*) AS flights,
+  count(*) FILTER (WHERE departure_is_delayed) AS delayed_departures,
+  count(*) FILTER (WHERE arrival_is_delayed) AS delayed_arrivals
+FROM flights GROUP BY 1, 2
+"""
+
+STATUS_TRANSITION_COUNTS_SQL = SNAPSHOTS_CTE + r"""
+, seq AS (
+  SELECT state AS from_state,
+    lead(state) OVER w AS to_state, lead(status_no) OVER w AS next_status_no
+  FROM flights
+  WINDOW w AS (PARTITION BY sequence_number ORDER BY updated_at NULLS FIRST, received_at, envelope_id, item_no, status_no)
+)
+SELECT from_state, to_state, count(*) AS transitions FROM seq WHERE next_status_no IS NOT NULL GROUP BY ALL
+"""
