@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,16 +81,30 @@ def add_dimension_codes(spark: SparkSession, root: str, codes: DataFrame, load_i
     return written
 
 
-def load_schedule(spark: SparkSession, feed: DataFrame, root: str, load_id: str) -> LoadReport:
+def load_schedule(spark: SparkSession, feed: DataFrame, root: str, load_id: str, reuse_parse: bool = True) -> LoadReport:
     """Load a schedule feed (envelopes) into airlines, airports, flights and flight_statuses.
 
     Scheduled snapshots whose scheduled times do not parse, and rows that
     break the stored-table rules, go to the schedule rejects with a reason.
+    With ``reuse_parse`` the parsed snapshots are persisted (memory, spilling
+    to disk) for the three writes and released after; a lost executor's
+    share is recomputed from the feed.
     """
     report = LoadReport(load_id)
     report.rows.update(add_dimension_codes(spark, root, D.feed_codes(feed), load_id))
 
     timed = S.timed_scheduled_snapshots(feed)
+    if reuse_parse:
+        timed = timed.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _write_schedule_facts(spark, timed, root, load_id, report)
+    finally:
+        if reuse_parse:
+            timed.unpersist()
+
+
+def _write_schedule_facts(spark: SparkSession, timed: DataFrame, root: str, load_id: str,
+                          report: LoadReport) -> LoadReport:
     flights = S.flight_rows(timed, ("sequenceNumber", "status_state", "updated_at"))
     flights = flights.withColumn("_flight_errors", Q.flight_errors())
     airlines = read_stored(spark, root, AIRLINES)
