@@ -33,16 +33,19 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     It is the cluster's ``spark.checkpoint.dir``.  Where that is unset (a
-    local session, a test), a folder under the SQL warehouse is used and
-    registered as the checkpoint folder, so every executor sees the same path.
+    local session, a test), a folder under the SQL warehouse is used.  The
+    folder is registered as the context's checkpoint folder, so every
+    executor sees the same path and ``DataFrame.checkpoint`` works.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    registered = sc.getCheckpointDir()
+    if registered:
+        return registered.rstrip("/")
+    current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        current = warehouse.rstrip("/") + "/_skyledger_work"
-        sc.setCheckpointDir(current)
-    return current.rstrip("/")
+        current = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_skyledger_work"
+    sc.setCheckpointDir(current)
+    return (sc.getCheckpointDir() or current).rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
