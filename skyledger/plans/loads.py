@@ -51,30 +51,38 @@ def add_dimension_codes(spark: SparkSession, root: str, codes: DataFrame, load_i
 
     New keys continue after the largest stored key of each table.  Both
     tables are numbered in one distributed pass ordered by (entity, code);
-    the per-entity offsets are two rows.
+    the per-entity key bases and offsets are one row per entity, joined by
+    broadcast.
     """
     tables = {D.AIRLINE: AIRLINES, D.AIRPORT: AIRPORTS}
-    bases, unseen = {}, []
-    for entity, table in tables.items():
-        wanted = codes.where(F.col("entity") == entity)
-        stored = read_stored(spark, root, table, exclude_load=load_id)
-        if stored is not None:
-            wanted = wanted.join(stored, wanted["code"].eqNullSafe(stored["iata_code"]), "left_anti")
-            bases[entity] = stored.agg(F.coalesce(F.max("id"), F.lit(0)).alias("b")).first()["b"]
-        else:
-            bases[entity] = 0
-        unseen.append(wanted.select("entity", "code"))
-    numbered = with_global_position(
-        unseen[0].unionByName(unseen[1]), [F.col("entity").asc(), F.col("code").asc_nulls_first()], "pos"
+    stored = [
+        df.select(F.lit(entity).alias("entity"), "iata_code", "id")
+        for entity, table in tables.items()
+        if (df := read_stored(spark, root, table, exclude_load=load_id)) is not None
+    ]
+    unseen = codes.select("entity", "code")
+    bases = None
+    if stored:
+        existing = stored[0] if len(stored) == 1 else stored[0].unionByName(stored[1])
+        unseen = unseen.join(
+            existing, (unseen["entity"] == existing["entity"]) & unseen["code"].eqNullSafe(existing["iata_code"]),
+            "left_anti")
+        bases = existing.groupBy("entity").agg(F.max("id").alias("_base"))
+    numbered = with_global_position(unseen, [F.col("entity").asc(), F.col("code").asc_nulls_first()], "pos")
+    firsts = numbered.groupBy("entity").agg(F.min("pos").alias("_first"))
+    keyed = numbered.join(F.broadcast(firsts), "entity")
+    if bases is not None:
+        keyed = keyed.join(F.broadcast(bases), "entity", "left")
+    else:
+        keyed = keyed.withColumn("_base", F.lit(None).cast("long"))
+    keyed = keyed.select(
+        "entity", (F.coalesce(F.col("_base"), F.lit(0)) + F.col("pos") - F.col("_first") + 1).alias("id"),
+        F.col("code").alias("iata_code"),
     )
-    firsts = {r["entity"]: r["first"] for r in numbered.groupBy("entity").agg(F.min("pos").alias("first")).collect()}
     written = {}
     for entity, table in tables.items():
-        offset = bases[entity] - firsts.get(entity, 1) + 1
-        new = numbered.where(F.col("entity") == entity).select(
-            (F.col("pos") + F.lit(offset)).alias("id"), F.col("code").alias("iata_code"),
-            *[F.lit(None).cast("string").alias(c) for c in ("icao_code", "faa_code", "name")],
-        )
+        new = keyed.where(F.col("entity") == entity).select(
+            "id", "iata_code", *[F.lit(None).cast("string").alias(c) for c in ("icao_code", "faa_code", "name")])
         new, obs = _observed(new, table)
         write_load(new, root, table, load_id)
         written[table] = obs.get["rows"]
