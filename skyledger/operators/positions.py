@@ -87,25 +87,24 @@ def distinct_positions(reports: DataFrame) -> DataFrame:
 def constraint_errors(reports: DataFrame) -> Column:
     """Stored-table rules broken by a report, in stored column order.
 
-    Rules apply to the normalised values: not-null for every column but
-    radar_id, untrimmed length limits, on-ground from 0 or 1 only, and
-    coordinates and integers that fit their stored types.
+    Rules apply to the normalised values: every column but radar_id must be
+    non-null after normalising (so an out-of-range number or an on-ground
+    value other than 0 and 1 also fails ``not_null``), text must fit its
+    untrimmed length limit, on-ground must come from 0 or 1, and coordinates
+    and integers must fit their stored types.
     """
+    normalized = dict(zip(STORED_COLUMNS, normalized_columns()))
     checks = []
     for feed, stored in FEED_TO_STORED:
         raw = F.col(feed)
         if stored != "radar_id":
-            checks.append(F.when(raw.isNull(), F.lit(f"{stored}:not_null")))
+            checks.append(F.when(normalized[stored].isNull(), F.lit(f"{stored}:not_null")))
         if stored in STORED_MAX_LENGTH:
             checks.append(F.when(F.length(raw) > STORED_MAX_LENGTH[stored], F.lit(f"{stored}:max_length")))
         if stored == "onground":
             checks.append(F.when(raw.isNotNull() & ~raw.isin(0, 1), F.lit("onground:boolean")))
-        elif stored in ("latitude", "longitude"):
-            checks.append(F.when(raw.isNotNull() & raw.try_cast(COORDINATE).isNull(), F.lit(f"{stored}:range")))
-        elif stored in INT_STORED:
-            checks.append(F.when(raw.isNotNull() & raw.try_cast("int").isNull(), F.lit(f"{stored}:range")))
-        elif stored == "last_update":
-            checks.append(F.when(raw.isNotNull() & (F.abs(raw) > F.lit(T.MAX_EPOCH_SECONDS)), F.lit("last_update:range")))
+        elif stored in ("latitude", "longitude") or stored in INT_STORED or stored == "last_update":
+            checks.append(F.when(raw.isNotNull() & normalized[stored].isNull(), F.lit(f"{stored}:range")))
     return F.array_compact(F.array(*checks))
 
 

@@ -14,24 +14,24 @@ CONSTRAINT_ERRORS_SQL = r"""
 list_filter([
   CASE WHEN AircraftId IS NULL THEN 'aircraft_id:not_null' END,
   CASE WHEN length(AircraftId) > 10 THEN 'aircraft_id:max_length' END,
-  CASE WHEN Latitude IS NULL THEN 'latitude:not_null' END,
+  CASE WHEN Latitude IS NULL OR abs(Latitude) >= 999.9999995 THEN 'latitude:not_null' END,
   CASE WHEN abs(Latitude) >= 999.9999995 THEN 'latitude:range' END,
-  CASE WHEN Longitude IS NULL THEN 'longitude:not_null' END,
+  CASE WHEN Longitude IS NULL OR abs(Longitude) >= 999.9999995 THEN 'longitude:not_null' END,
   CASE WHEN abs(Longitude) >= 999.9999995 THEN 'longitude:range' END,
-  CASE WHEN Track IS NULL THEN 'track:not_null' END,
+  CASE WHEN Track IS NULL OR Track NOT BETWEEN -2147483648 AND 2147483647 THEN 'track:not_null' END,
   CASE WHEN Track NOT BETWEEN -2147483648 AND 2147483647 THEN 'track:range' END,
-  CASE WHEN Altitude IS NULL THEN 'altitude:not_null' END,
+  CASE WHEN Altitude IS NULL OR Altitude NOT BETWEEN -2147483648 AND 2147483647 THEN 'altitude:not_null' END,
   CASE WHEN Altitude NOT BETWEEN -2147483648 AND 2147483647 THEN 'altitude:range' END,
-  CASE WHEN Speed IS NULL THEN 'speed:not_null' END,
+  CASE WHEN Speed IS NULL OR Speed NOT BETWEEN -2147483648 AND 2147483647 THEN 'speed:not_null' END,
   CASE WHEN Speed NOT BETWEEN -2147483648 AND 2147483647 THEN 'speed:range' END,
-  CASE WHEN Squawk IS NULL THEN 'squawk:not_null' END,
+  CASE WHEN Squawk IS NULL OR Squawk NOT BETWEEN -2147483648 AND 2147483647 THEN 'squawk:not_null' END,
   CASE WHEN Squawk NOT BETWEEN -2147483648 AND 2147483647 THEN 'squawk:range' END,
   CASE WHEN length(RadarId) > 10 THEN 'radar_id:max_length' END,
   CASE WHEN Type IS NULL THEN 'aircraft_type:not_null' END,
   CASE WHEN length(Type) > 20 THEN 'aircraft_type:max_length' END,
   CASE WHEN Registration IS NULL THEN 'registration:not_null' END,
   CASE WHEN length(Registration) > 20 THEN 'registration:max_length' END,
-  CASE WHEN LastUpdate IS NULL THEN 'last_update:not_null' END,
+  CASE WHEN LastUpdate IS NULL OR abs(LastUpdate) > 253402300799 THEN 'last_update:not_null' END,
   CASE WHEN abs(LastUpdate) > 253402300799 THEN 'last_update:range' END,
   CASE WHEN Origin IS NULL THEN 'origin:not_null' END,
   CASE WHEN length(Origin) > 3 THEN 'origin:max_length' END,
@@ -39,15 +39,15 @@ list_filter([
   CASE WHEN length(Destination) > 3 THEN 'destination:max_length' END,
   CASE WHEN Flight IS NULL THEN 'flight:not_null' END,
   CASE WHEN length(Flight) > 10 THEN 'flight:max_length' END,
-  CASE WHEN Onground IS NULL THEN 'onground:not_null' END,
+  CASE WHEN Onground IS NULL OR Onground NOT IN (0, 1) THEN 'onground:not_null' END,
   CASE WHEN Onground NOT IN (0, 1) THEN 'onground:boolean' END,
-  CASE WHEN Vspeed IS NULL THEN 'vspeed:not_null' END,
+  CASE WHEN Vspeed IS NULL OR Vspeed NOT BETWEEN -2147483648 AND 2147483647 THEN 'vspeed:not_null' END,
   CASE WHEN Vspeed NOT BETWEEN -2147483648 AND 2147483647 THEN 'vspeed:range' END,
   CASE WHEN Callsign IS NULL THEN 'callsign:not_null' END,
   CASE WHEN length(Callsign) > 10 THEN 'callsign:max_length' END,
   CASE WHEN SourceType IS NULL THEN 'source_type:not_null' END,
   CASE WHEN length(SourceType) > 50 THEN 'source_type:max_length' END,
-  CASE WHEN ETA IS NULL THEN 'eta:not_null' END,
+  CASE WHEN ETA IS NULL OR ETA NOT BETWEEN -2147483648 AND 2147483647 THEN 'eta:not_null' END,
   CASE WHEN ETA NOT BETWEEN -2147483648 AND 2147483647 THEN 'eta:range' END
 ], lambda x: x IS NOT NULL)
 """
