@@ -84,6 +84,34 @@ def distinct_positions(reports: DataFrame) -> DataFrame:
     return reports.groupBy(*FEED_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
 
 
+def _constraint_rules(raw, norm) -> list[tuple[Column, str]]:
+    """(failed condition, rule name) pairs of the stored-table rules, in stored column order."""
+    rules = []
+    for feed, stored in FEED_TO_STORED:
+        if stored != "radar_id":
+            rules.append((norm(stored).isNull(), f"{stored}:not_null"))
+        if stored in STORED_MAX_LENGTH:
+            rules.append((F.coalesce(F.length(raw(feed)) > STORED_MAX_LENGTH[stored], F.lit(False)),
+                          f"{stored}:max_length"))
+        if stored == "onground":
+            rules.append((raw(feed).isNotNull() & ~raw(feed).isin(0, 1), "onground:boolean"))
+        elif stored in ("latitude", "longitude") or stored in INT_STORED or stored == "last_update":
+            rules.append((raw(feed).isNotNull() & norm(stored).isNull(), f"{stored}:range"))
+    return rules
+
+
+def _constraint_checks(raw, norm) -> Column:
+    return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for cond, name in _constraint_rules(raw, norm)]))
+
+
+def _passes_constraints(raw, norm) -> Column:
+    """True when no rule fails; cheaper than building the error list for every row."""
+    failed = F.lit(False)
+    for cond, _ in _constraint_rules(raw, norm):
+        failed = failed | cond
+    return ~failed
+
+
 def constraint_errors(reports: DataFrame) -> Column:
     """Stored-table rules broken by a report, in stored column order.
 
@@ -94,18 +122,19 @@ def constraint_errors(reports: DataFrame) -> Column:
     and integers must fit their stored types.
     """
     normalized = dict(zip(STORED_COLUMNS, normalized_columns()))
-    checks = []
-    for feed, stored in FEED_TO_STORED:
-        raw = F.col(feed)
-        if stored != "radar_id":
-            checks.append(F.when(normalized[stored].isNull(), F.lit(f"{stored}:not_null")))
-        if stored in STORED_MAX_LENGTH:
-            checks.append(F.when(F.length(raw) > STORED_MAX_LENGTH[stored], F.lit(f"{stored}:max_length")))
-        if stored == "onground":
-            checks.append(F.when(raw.isNotNull() & ~raw.isin(0, 1), F.lit("onground:boolean")))
-        elif stored in ("latitude", "longitude") or stored in INT_STORED or stored == "last_update":
-            checks.append(F.when(raw.isNotNull() & normalized[stored].isNull(), F.lit(f"{stored}:range")))
-    return F.array_compact(F.array(*checks))
+    return _constraint_checks(F.col, lambda stored: normalized[stored])
+
+
+def checked_reports(reports: DataFrame) -> DataFrame:
+    """Feed fields, their normalised values (``_n_`` columns) and ``ok``.
+
+    Each report is normalised once; the rules read the normalised columns.
+    """
+    with_norm = reports.select(
+        *FEED_FIELDS, *[c.alias(f"_n_{stored}") for stored, c in zip(STORED_COLUMNS, normalized_columns())]
+    )
+    ok = _passes_constraints(F.col, lambda stored: F.col(f"_n_{stored}"))
+    return with_norm.select("*", ok.alias("ok"))
 
 
 def position_constraint_check(reports: DataFrame) -> DataFrame:
@@ -151,12 +180,12 @@ def stored_and_rejected(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
     Stored rows are distinct over the 19 stored columns, so repeats collapse
     while two different reports of one aircraft in one second stay two rows.
     """
-    checked = reports.select(*FEED_FIELDS, constraint_errors(reports).alias("errors"))
-    ok = checked.where(F.size("errors") == 0)
-    stored = ok.select(*normalized_columns()).distinct().withColumn(
-        "report_date", T.utc_date("last_update")
-    )
-    rejected = checked.where(F.size("errors") > 0)
+    checked = checked_reports(reports)
+    stored = checked.where("ok").select(
+        *[F.col(f"_n_{c}").alias(c) for c in STORED_COLUMNS]
+    ).distinct().withColumn("report_date", T.utc_date("last_update"))
+    errors = _constraint_checks(F.col, lambda stored: F.col(f"_n_{stored}"))
+    rejected = checked.where(~F.col("ok")).select(*FEED_FIELDS, errors.alias("errors"))
     return stored, rejected
 
 
