@@ -89,20 +89,42 @@ def _max_length(col: str, limit: int) -> Column:
     return F.when(F.length(col) > limit, F.lit(f"{col}:max_length"))
 
 
-def flight_errors() -> Column:
-    """Stored-table rules of a flights row, sorted."""
-    return F.array_sort(F.array_compact(F.array(
+def _flight_rules() -> list[Column]:
+    return [
         _not_null("flight_number"), _max_length("flight_number", 10),
         _not_null("flight_type"), _max_length("flight_type", 50),
         _max_length("carrier_iata", 10), _max_length("departure_iata", 10), _max_length("arrival_iata", 10),
-    )))
+    ]
+
+
+def _status_rules() -> list[Column]:
+    return [_not_null("state"), _max_length("state", 50), _not_null("updated_at")]
+
+
+def flight_errors() -> Column:
+    """Stored-table rules of a flights row, sorted."""
+    return F.array_sort(F.array_compact(F.array(*_flight_rules())))
 
 
 def status_errors() -> Column:
     """Stored-table rules of a flight_statuses row, sorted."""
-    return F.array_sort(F.array_compact(F.array(
-        _not_null("state"), _max_length("state", 50), _not_null("updated_at"),
-    )))
+    return F.array_sort(F.array_compact(F.array(*_status_rules())))
+
+
+def _passes(rules: list[Column]) -> Column:
+    """True when no rule yields a failure; avoids building a list for rows that pass."""
+    failed = F.lit(False)
+    for rule in rules:
+        failed = failed | rule.isNotNull()
+    return ~failed
+
+
+def flight_passes() -> Column:
+    return _passes(_flight_rules())
+
+
+def status_passes() -> Column:
+    return _passes(_status_rules())
 
 
 KEY = ["envelope_id", "item_no", "status_no"]

@@ -114,12 +114,12 @@ def load_schedule(spark: SparkSession, feed: DataFrame, root: str, load_id: str,
 def _write_schedule_facts(spark: SparkSession, timed: DataFrame, root: str, load_id: str,
                           report: LoadReport) -> LoadReport:
     flights = S.flight_rows(timed, ("sequenceNumber", "status_state", "updated_at"))
-    flights = flights.withColumn("_flight_errors", Q.flight_errors())
+    flights = flights.withColumn("_flight_ok", Q.flight_passes())
     airlines = read_stored(spark, root, AIRLINES)
     airports = read_stored(spark, root, AIRPORTS)
     keyed = D.resolve_dimension_keys(flights, airlines, airports)
 
-    stored_flights = keyed.where(F.size("_flight_errors") == 0).select(
+    stored_flights = keyed.where("_flight_ok").select(
         *S.FLIGHT_COLUMNS, F.col("sequenceNumber").alias("sequence_number"),
         "airline_id", "departure_airport_id", "arrival_airport_id",
     )
@@ -134,12 +134,12 @@ def _write_schedule_facts(spark: SparkSession, timed: DataFrame, root: str, load
     report.rows[STATUSES] = s_obs.get["rows"]
 
     rejects = S.rejected_snapshots(timed).select(*S.SNAPSHOT_KEY, "reason").unionByName(
-        flights.where(F.size("_flight_errors") > 0).select(
-            *S.SNAPSHOT_KEY, F.concat_ws(",", "_flight_errors").alias("reason")
+        flights.where(~F.col("_flight_ok")).select(
+            *S.SNAPSHOT_KEY, F.concat_ws(",", Q.flight_errors()).alias("reason")
         )
     ).unionByName(
         statuses.where(~F.col("_ok") & F.col("_flight_ok")).select(
-            *S.SNAPSHOT_KEY, F.concat_ws(",", "_status_errors").alias("reason")
+            *S.SNAPSHOT_KEY, F.concat_ws(",", Q.status_errors()).alias("reason")
         )
     )
     rejects, r_obs = _observed(rejects, SCHEDULE_REJECTS)
@@ -156,10 +156,8 @@ def _statuses_checked(timed: DataFrame) -> DataFrame:
         *S.SNAPSHOT_KEY,
         F.col("status_state").alias("state"), "updated_at", *Q_GATES,
         *[F.lit(None).cast("string").alias(c) for c in S.STATUS_COLUMNS[9:]],
-        (F.size(Q.flight_errors()) == 0).alias("_flight_ok"),
-    ).withColumn("_status_errors", Q.status_errors()).withColumn(
-        "_ok", F.col("_flight_ok") & (F.size("_status_errors") == 0)
-    )
+        Q.flight_passes().alias("_flight_ok"),
+    ).withColumn("_ok", F.col("_flight_ok") & Q.status_passes())
 
 
 def load_positions(spark: SparkSession, reports: DataFrame, root: str, load_id: str) -> LoadReport:
