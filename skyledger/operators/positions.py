@@ -84,35 +84,49 @@ def distinct_positions(reports: DataFrame) -> DataFrame:
     return reports.groupBy(*FEED_FIELDS).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def _constraint_rules(raw, norm) -> list[tuple[Column, str]]:
-    """(failed condition, rule name) pairs of the stored-table rules, in stored column order."""
+# Bounds of the stored types, for checks on the raw feed values.
+INT32_MIN, INT32_MAX = -2147483648, 2147483647
+# decimal(9,6) holds |x| <= 999.999999; half-up rounding pushes this and above out.
+COORDINATE_LIMIT = 999.9999995
+
+
+def _out_of_range(stored: str, raw: Column) -> Column:
+    """True when a non-null feed value does not fit the stored type (its normalised value is null)."""
+    if stored in ("latitude", "longitude"):
+        return F.isnan(raw) | (F.abs(raw) >= F.lit(COORDINATE_LIMIT))
+    if stored in INT_STORED:
+        return (raw < F.lit(INT32_MIN)) | (raw > F.lit(INT32_MAX))
+    if stored == "last_update":
+        return F.abs(raw) > F.lit(T.MAX_EPOCH_SECONDS)
+    if stored == "onground":
+        return ~raw.isin(0, 1)
+    return F.lit(False)
+
+
+def _constraint_rules() -> list[tuple[Column, str]]:
+    """(failed condition, rule name) pairs of the stored-table rules, in stored column order.
+
+    The rules are those of the normalised values, stated on the raw feed
+    values with plain comparisons: a value is null after normalising when it
+    is null or does not fit its stored type, so no cast runs per check.
+    """
     rules = []
     for feed, stored in FEED_TO_STORED:
+        raw = F.col(feed)
+        unfit = raw.isNotNull() & _out_of_range(stored, raw)
         if stored != "radar_id":
-            rules.append((norm(stored).isNull(), f"{stored}:not_null"))
+            rules.append((raw.isNull() | unfit, f"{stored}:not_null"))
         if stored in STORED_MAX_LENGTH:
-            rules.append((F.coalesce(F.length(raw(feed)) > STORED_MAX_LENGTH[stored], F.lit(False)),
+            rules.append((F.coalesce(F.length(raw) > STORED_MAX_LENGTH[stored], F.lit(False)),
                           f"{stored}:max_length"))
         if stored == "onground":
-            rules.append((raw(feed).isNotNull() & ~raw(feed).isin(0, 1), "onground:boolean"))
+            rules.append((unfit, "onground:boolean"))
         elif stored in ("latitude", "longitude") or stored in INT_STORED or stored == "last_update":
-            rules.append((raw(feed).isNotNull() & norm(stored).isNull(), f"{stored}:range"))
+            rules.append((unfit, f"{stored}:range"))
     return rules
 
 
-def _constraint_checks(raw, norm) -> Column:
-    return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for cond, name in _constraint_rules(raw, norm)]))
-
-
-def _passes_constraints(raw, norm) -> Column:
-    """True when no rule fails; cheaper than building the error list for every row."""
-    failed = F.lit(False)
-    for cond, _ in _constraint_rules(raw, norm):
-        failed = failed | cond
-    return ~failed
-
-
-def constraint_errors(reports: DataFrame) -> Column:
+def constraint_errors(reports: DataFrame | None = None) -> Column:
     """Stored-table rules broken by a report, in stored column order.
 
     Rules apply to the normalised values: every column but radar_id must be
@@ -121,20 +135,15 @@ def constraint_errors(reports: DataFrame) -> Column:
     untrimmed length limit, on-ground must come from 0 or 1, and coordinates
     and integers must fit their stored types.
     """
-    normalized = dict(zip(STORED_COLUMNS, normalized_columns()))
-    return _constraint_checks(F.col, lambda stored: normalized[stored])
-
+    return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for cond, name in _constraint_rules()]))
 
-def checked_reports(reports: DataFrame) -> DataFrame:
-    """Feed fields, their normalised values (``_n_`` columns) and ``ok``.
 
-    Each report is normalised once; the rules read the normalised columns.
-    """
-    with_norm = reports.select(
-        *FEED_FIELDS, *[c.alias(f"_n_{stored}") for stored, c in zip(STORED_COLUMNS, normalized_columns())]
-    )
-    ok = _passes_constraints(F.col, lambda stored: F.col(f"_n_{stored}"))
-    return with_norm.select("*", ok.alias("ok"))
+def passes_constraints() -> Column:
+    """True when no rule fails; cheaper than building the error list for every row."""
+    failed = F.lit(False)
+    for cond, _ in _constraint_rules():
+        failed = failed | cond
+    return ~failed
 
 
 def position_constraint_check(reports: DataFrame) -> DataFrame:
@@ -180,12 +189,10 @@ def stored_and_rejected(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
     Stored rows are distinct over the 19 stored columns, so repeats collapse
     while two different reports of one aircraft in one second stay two rows.
     """
-    checked = checked_reports(reports)
-    stored = checked.where("ok").select(
-        *[F.col(f"_n_{c}").alias(c) for c in STORED_COLUMNS]
-    ).distinct().withColumn("report_date", T.utc_date("last_update"))
-    errors = _constraint_checks(F.col, lambda stored: F.col(f"_n_{stored}"))
-    rejected = checked.where(~F.col("ok")).select(*FEED_FIELDS, errors.alias("errors"))
+    checked = reports.select(*FEED_FIELDS, passes_constraints().alias("ok"))
+    stored = checked.where("ok").select(*normalized_columns()).distinct().withColumn(
+        "report_date", T.utc_date("last_update"))
+    rejected = checked.where(~F.col("ok")).select(*FEED_FIELDS, constraint_errors().alias("errors"))
     return stored, rejected
 
 
