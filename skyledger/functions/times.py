@@ -81,7 +81,21 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
 
 
-def utc_wall_clock(ts: Column | str) -> Column:
-    """The instant as a zone-less UTC date-time, for rendering as text."""
+def utc_text(ts: Column | str) -> Column:
+    """The instant as 'yyyy-MM-dd HH:mm:ss' in UTC; null stays null.
+
+    Built from epoch seconds with integer arithmetic, so neither the session
+    time zone nor its daylight-saving changes can shift the text.
+    """
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), c.cast("timestamp_ntz"))
+    secs = F.unix_seconds(c)
+    of_day = F.pmod(secs, F.lit(86400))
+
+    def two(x: Column) -> Column:
+        return F.lpad(x.cast("string"), 2, "0")
+
+    return F.concat(
+        F.date_format(utc_date(c), "yyyy-MM-dd"), F.lit(" "),
+        two(F.floor(of_day / 3600)), F.lit(":"), two(F.floor(F.pmod(of_day, F.lit(3600)) / 60)), F.lit(":"),
+        two(F.pmod(of_day, F.lit(60))),
+    )

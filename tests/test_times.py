@@ -71,3 +71,16 @@ def test_results_do_not_depend_on_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == dt.datetime(2026, 3, 4, 9, 5)
     assert day == dt.date(2026, 3, 4)
+
+
+def test_utc_text_across_a_daylight_saving_change(spark):
+    # 2026-03-08 02:12 UTC falls on the night Chicago moves its clocks forward.
+    instant = dt.datetime(2026, 3, 8, 2, 12, 5, tzinfo=UTC)
+    df = spark.createDataFrame([(instant,), (None,)], "t timestamp")
+    for zone in ("UTC", "America/Chicago", "Asia/Kolkata"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            got = [r["s"] for r in df.select(T.utc_text("t").alias("s")).collect()]
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        assert got == ["2026-03-08 02:12:05", None]
