@@ -90,6 +90,11 @@ def hash_words(column: pa.Array) -> Words:
     """Hash every word of every text of a string column."""
     data, offsets = text_buffer(column)
     starts, ends = word_bounds(data, offsets)
+    return Words(hash_spans(data, starts, ends), np.searchsorted(starts, offsets))
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, ignored: np.ndarray | None = None) -> np.ndarray:
+    """Hash ascending spans of bytes; the byte values marked in ``ignored`` count as not there."""
     out = np.empty(len(starts), dtype=np.uint64)
     at = 0
     while at < len(starts):  # blocks of words that fit the power tables and the CPU cache
@@ -98,12 +103,21 @@ def hash_words(column: pa.Array) -> Words:
         up, down = _UP, _DOWN
         if high - low > len(_UP):  # one very long word
             up, down = _powers(_BASE, high - low), _DOWN
+        begin, end = starts[at:to] - low, ends[at:to] - low
+        values = _VALUES[data[low:high]]
+        place = begin
+        if ignored is None:
+            values = values * up[:high - low]
+        else:
+            there = ~ignored[data[low:high]]
+            before = np.cumsum(there) - there
+            values = values * up[before] * there
+            place = before[begin]
         sums = np.zeros(high - low + 1, dtype=np.uint64)
-        np.cumsum(_VALUES[data[low:high]] * up[:high - low], out=sums[1:])
-        begin = starts[at:to] - low
-        out[at:to] = (sums[ends[at:to] - low] - sums[begin]) * down[begin]
+        np.cumsum(values, out=sums[1:])
+        out[at:to] = (sums[end] - sums[begin]) * down[place]
         at = to
-    return Words(mix(out), np.searchsorted(starts, offsets))
+    return mix(out)
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
