@@ -17,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.flags import hash_flags, may_hold
 from skyledger.llm.shared import stored
 from skyledger.llm.wordhash import hash_spans, hash_words, mix, text_buffer, word_bounds
 
 WINDOW = 5
 LITERAL_WORDS = 3  # of a window; one with more placeholders fits too many texts
-FILTER_BITS = 22
 
 # Words for units of measure, money and time that may follow a number.
 UNITS = """
@@ -92,14 +92,14 @@ def windows(texts: pa.Array) -> tuple[np.ndarray, ...]:
 
 
 def _window_rows(rows: DataFrame, present: np.ndarray | None) -> DataFrame:
-    """(id, place, window, slots) per template window; with ``present``, only windows whose filter bit is set."""
+    """(id, place, window, slots) per template window; with ``present`` flags, only windows that may be among them."""
     shared = None if present is None else rows.sparkSession.sparkContext.broadcast(present)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             text, place, hashes, around, words, slot = windows(batch.column("text"))
             if shared is not None:
-                kept = shared.value[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
+                kept = may_hold(shared.value, hashes)
                 text, place, hashes, around = text[kept], place[kept], hashes[kept], around[kept]
             values = [w[s].view(np.int64) for w, s in zip(words[around], slot[around])]
             yield pa.RecordBatch.from_arrays(
@@ -110,20 +110,6 @@ def _window_rows(rows: DataFrame, present: np.ndarray | None) -> DataFrame:
     return rows.mapInArrow(find, f"id {id_type}, place bigint, window bigint, slots array<bigint>")
 
 
-def _filter(items: DataFrame) -> np.ndarray:
-    """A table of 2**FILTER_BITS flags: the leading bits of the benchmark's windows.
-
-    Its size is fixed.  A huge benchmark only sets more flags, and then more
-    windows of documents go through the join.
-    """
-    bit = F.shiftrightunsigned("window", 64 - FILTER_BITS)
-    used = items.groupBy(F.shiftright(bit, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(window, {64 - FILTER_BITS}) & 63 as int))")).alias("bits")).toPandas()
-    flags = np.zeros(1 << FILTER_BITS >> 6, np.uint64)
-    flags[used["word"].to_numpy(dtype=np.int64)] = used["bits"].to_numpy(dtype=np.int64).view(np.uint64)
-    return np.unpackbits(flags.view(np.uint8), bitorder="little").astype(bool)
-
-
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
     item_column: str = "item_id", item_text_column: str = "text", least_share: float = 0.5,
@@ -141,7 +127,7 @@ def find_leaks(
     ).select(F.col("id").alias("item"), "window", F.col("slots").alias("item_slots")).dropDuplicates(["item", "window"])
     items = stored(items, "benchmark-windows")
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
-    hits = _window_rows(source, _filter(items)).select("id", "window", "slots").distinct().join(items, "window")
+    hits = _window_rows(source, hash_flags(items, "window")).select("id", "window", "slots").distinct().join(items, "window")
     matched = hits.groupBy("id", "item").agg(F.countDistinct("window").alias("matched"))
     sizes = items.groupBy("item").agg(F.count("*").alias("windows"))
     found = matched.join(sizes, "item").where(F.col("matched") >= F.col("windows") * least_share)

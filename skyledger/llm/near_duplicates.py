@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.components import connected_components
+from skyledger.llm.flags import hash_flags, may_hold
 from skyledger.llm.registers import BANDS, BUCKETS, ROWS_PER_BAND, band_keys, estimated_jaccard, registers
 from skyledger.llm.shared import stored
 from skyledger.llm.wordhash import hash_words, mix, shingles
@@ -213,9 +214,17 @@ def _confirmed(source: DataFrame, promising: DataFrame, size: int, percent: int)
                 names=["node", "elements"],
             )
 
-    wanted = promising.select("node", "id").distinct()
+    # Most documents have no promising partner and leave before their texts are shuffled.
+    wanted = stored(promising.select("id").distinct(), "wanted-documents")
+    flags = source.sparkSession.sparkContext.broadcast(hash_flags(wanted.select(F.xxhash64("id").alias("hash")), "hash"))
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(flags.value, batch.column("hash").to_numpy()))).select(["id", "text"])
+
     sets = (
-        source.join(wanted.select("id").distinct(), "id", "left_semi").select("text")
+        source.select("id", "text", F.xxhash64("id").alias("hash")).mapInArrow(possible, source.schema)
+        .join(wanted, "id", "left_semi").select("text")
         .mapInArrow(full_sets, "node bigint, elements binary")
     )
     # An id may occur on several rows; the name of the set tells which text is meant.
