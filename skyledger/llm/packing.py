@@ -46,14 +46,13 @@ class SumOfSquaresPacker:
 
     def best_level(self, length: int) -> int:
         """The fill level to put a piece on; 0 opens a new sequence."""
-        before, after = self.levels[:self.size - length + 1], self.levels[length:].copy()
-        after[-1] = -1  # a full sequence is no longer counted
-        cost = after - before
-        cost[before == 0] = self.size * self.size * 4 + len(cost)
-        cost[0] = after[0] if length < self.size else -1
-        # The change of the sum is 2 * (after - before) + 2, or 2 * after + 1 for a new sequence:
-        # on equal cost the fuller level wins, which leaves the fewest sequences open.
-        return len(cost) - 1 - int(np.argmin(cost[::-1]))
+        before, after = self.levels[:self.size - length + 1], self.levels[length:]
+        change = 2 * (after - before) + 2  # of the sum of squares: one level loses a sequence, another gets it
+        change[-1] = 1 - 2 * before[-1]  # a full sequence is no longer counted
+        change[before == 0] = np.iinfo(np.int64).max
+        change[0] = 2 * after[0] + 1 if length < self.size else 0
+        # Of equal changes the fullest level wins, which leaves the fewest sequences open.
+        return len(change) - 1 - int(np.argmin(change[::-1]))
 
     def add(self, doc: object, ids: np.ndarray) -> list[list[Piece]]:
         done = []
