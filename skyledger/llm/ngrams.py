@@ -31,7 +31,7 @@ from skyledger.llm.shared import stored
 from skyledger.llm.wordhash import hash_words, mix
 
 CHUNK_BYTES = 12_000_000
-HASH_BYTES = 7  # the first byte of a 64-bit hash names the place that counts the n-gram
+PLACES = 256  # the first byte of an n-gram's hash names the place that counts it
 END = np.uint64(0x5EED0FE0D0C5)
 CONTEXT_BUCKETS = 24
 TUNING_SHARE = 10  # the weights are learned on one chunk of this many
@@ -113,34 +113,40 @@ def _local_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         rows = []
         for size, column in ((1, tokens), (2, bigrams)):
             hashes, _, counts = _distinct(column, learn)
-            cuts = np.searchsorted(hashes, np.arange(1, 256, dtype=np.uint64) << np.uint64(56))
+            cuts = np.searchsorted(hashes, np.arange(1, PLACES, dtype=np.uint64) << np.uint64(56))
             for place, (low, high) in enumerate(zip([0, *cuts], [*cuts, len(hashes)])):
                 if high > low:
-                    rows.append((place, size, number, _short(hashes[low:high]), counts[low:high].astype("<u4").tobytes()))
+                    rows.append((place, size, number, _packed_hashes(hashes[low:high]), _packed(counts[low:high])))
         yield pa.RecordBatch.from_pylist(
             [dict(zip(("place", "size", "chunk", "hashes", "counts"), r)) for r in rows],
             schema=pa.schema([("place", pa.int32()), ("size", pa.int32()), ("chunk", pa.int64()),
                               ("hashes", pa.binary()), ("counts", pa.binary())]))
 
 
-def _short(hashes: np.ndarray) -> bytes:
-    return np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]).tobytes()
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit values with all first bytes first, then all second ones: high bytes are mostly zero and compress."""
+    return np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes()
 
 
-def _long(short: bytes, place: int) -> np.ndarray:
-    out = np.empty((len(short) // HASH_BYTES, 8), np.uint8)
-    out[:, :HASH_BYTES] = np.frombuffer(short, np.uint8).reshape(-1, HASH_BYTES)
-    out[:, HASH_BYTES] = place
-    return out.reshape(-1).view("<u8")
+def _unpacked(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).reshape(-1).view("<u8")
+
+
+def _packed_hashes(ascending: np.ndarray) -> bytes:
+    return _packed(np.diff(ascending, prepend=np.uint64(0)))
+
+
+def _unpacked_hashes(planes: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(planes), dtype=np.uint64)
 
 
 def _add_up(key: tuple, table: pa.Table) -> pa.Table:
     """Total counts of the n-grams of one place; each chunk gets those that differ from its own."""
     place, size = key[0].as_py(), key[1].as_py()
-    shorts = table.column("hashes").to_pylist()
-    hashes = np.concatenate([_long(x, place) for x in shorts])
-    counts = np.concatenate([np.frombuffer(x, "<u4") for x in table.column("counts").to_pylist()]).astype(np.int64)
-    lengths = [len(x) // HASH_BYTES for x in shorts]
+    packed = table.column("hashes").to_pylist()
+    hashes = np.concatenate([_unpacked_hashes(x) for x in packed])
+    counts = np.concatenate([_unpacked(x) for x in table.column("counts").to_pylist()]).astype(np.int64)
+    lengths = [len(x) // 8 for x in packed]
     _, at = np.unique(hashes, return_inverse=True)
     sums = np.bincount(at, counts).astype(np.int64)
     total = sums[at]
@@ -150,8 +156,8 @@ def _add_up(key: tuple, table: pa.Table) -> pa.Table:
         part = slice(low, low + length)
         low += length
         if other[part].any():
-            rows.append({"chunk": chunk, "size": size, "place": place, "hashes": _short(hashes[part][other[part]]),
-                         "counts": total[part][other[part]].astype("<u8").tobytes()})
+            rows.append({"chunk": chunk, "size": size, "place": place, "hashes": _packed_hashes(hashes[part][other[part]]),
+                         "counts": _packed(total[part][other[part]])})
     if size == 1:
         rows.append({"size": size, "place": place, "tokens": int(sums.sum()), "types": int((sums > 0).sum())})
     return pa.Table.from_pylist(rows, schema=pa.schema([
@@ -167,13 +173,13 @@ def _counted(docs: pa.Table, totals: pa.Table) -> tuple[np.ndarray, ...]:
     tokens, bigrams, first = token_hashes(texts)
     learn = np.repeat(docs.column("train").to_numpy().astype(bool), np.diff(first))
     found = []
-    rows = totals.select(["size", "place", "hashes", "counts"]).to_pylist()
+    rows = totals.select(["size", "hashes", "counts"]).to_pylist()
     for size, column in ((1, tokens), (2, bigrams)):
         hashes, at, counts = _distinct(column, learn)
         counts = counts.astype(np.int64)
         for row in rows:
             if row["size"] == size:
-                counts[np.searchsorted(hashes, _long(row["hashes"], row["place"]))] = np.frombuffer(row["counts"], "<u8")
+                counts[np.searchsorted(hashes, _unpacked_hashes(row["hashes"]))] = _unpacked(row["counts"])
         found.append((counts[at], counts[hashes.searchsorted(END)] if size == 1 else 0))
     (own, ends), (pair, _) = found
     before = np.concatenate([[ends], own[:-1]]).astype(np.int64)
