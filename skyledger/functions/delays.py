@@ -26,8 +26,8 @@ def minutes_between(later: Column | str, earlier: Column | str) -> Column:
 
 
 def truncated_minutes(minutes: Column | str) -> Column:
-    """Whole minutes, truncated toward zero, as a 32-bit integer."""
-    return _c(minutes).cast("int")
+    """Whole minutes, truncated toward zero, as a 32-bit integer; null when they do not fit one."""
+    return _c(minutes).try_cast("int")
 
 
 def delayed_by_label(label: Column | str) -> Column:
@@ -46,8 +46,8 @@ def early_by_estimate(minutes: Column | str) -> Column:
 
 
 def schedule_delay_minutes(actual: Column | str, scheduled: Column | str) -> Column:
-    """Whole minutes late against the schedule, floored at 0; 0 when a time is missing.
+    """Whole minutes late against the schedule, floored at 0; 0 when a time is missing or the delay does not fit an integer.
 
     ``greatest`` skips nulls, so a missing time yields the floor value.
     """
-    return F.greatest(F.lit(0), minutes_between(actual, scheduled).cast("int"))
+    return F.greatest(F.lit(0), truncated_minutes(minutes_between(actual, scheduled)))

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 # Scheduled date and time: year-month-day and hour:minute, one or two digits
 # for everything but the four-digit year.
-_DATE_RE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-_HOUR_MINUTE_RE = r"^([0-9]{1,2}):([0-9]{1,2})$"
+_DATE_RE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
+_HOUR_MINUTE_RE = r"^([0-9]{1,2}):([0-9]{1,2})\z"
 # Gate time: two-digit fields with a UTC offset +HH:MM, -HH:MM, +HHMM, -HHMM or Z.
-_GATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:?[0-9]{2})$"
+_GATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:?[0-9]{2})\z"
 # Status update time: zone-less, with a required fraction of 1 to 6 digits.
-_UPDATED_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,6}$"
+_UPDATED_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,6}\z"
 
 
 def _pad2(text: Column) -> Column:
@@ -52,7 +52,7 @@ def gate_instant(text: Column | str) -> Column:
     03:00 UTC.
     """
     c = F.col(text) if isinstance(text, str) else text
-    with_colon = F.regexp_replace(c, r"([+-][0-9]{2})([0-9]{2})$", "$1:$2")
+    with_colon = F.regexp_replace(c, r"([+-][0-9]{2})([0-9]{2})\z", "$1:$2")
     return F.when(c.rlike(_GATE_RE), with_colon.try_cast("timestamp"))
 
 
@@ -72,7 +72,7 @@ MAX_EPOCH_SECONDS = 253402300799
 def epoch_instant(seconds: Column | str) -> Column:
     """Epoch seconds to a UTC instant; null beyond the range of a timestamp."""
     c = F.col(seconds) if isinstance(seconds, str) else seconds
-    return F.when(F.abs(c) <= F.lit(MAX_EPOCH_SECONDS), F.timestamp_seconds(c))
+    return F.when(c.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_seconds(c))
 
 
 def utc_date(ts: Column | str) -> Column:

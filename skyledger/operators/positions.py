@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators.ranking import with_global_position
 from skyledger.functions import times as T
 
 # The feed fields in feed order with their stored column names.
@@ -97,7 +98,7 @@ def _out_of_range(stored: str, raw: Column) -> Column:
     if stored in INT_STORED:
         return (raw < F.lit(INT32_MIN)) | (raw > F.lit(INT32_MAX))
     if stored == "last_update":
-        return F.abs(raw) > F.lit(T.MAX_EPOCH_SECONDS)
+        return ~raw.between(-T.MAX_EPOCH_SECONDS, T.MAX_EPOCH_SECONDS)
     if stored == "onground":
         return ~raw.isin(0, 1)
     return F.lit(False)
@@ -200,31 +201,17 @@ def position_load(reports: DataFrame) -> DataFrame:
     return stored_and_rejected(reports)[0]
 
 
-# Slices ending within this many rows use a top-k sort; longer ones number
-# the whole feed with distributed global positions.
-TOP_K_SLICE_LIMIT = 100_000
-
-
 def position_slice(reports: DataFrame, start: int = 1000, end: int = 2000) -> DataFrame:
     """Distinct reports among the first ``end`` rows that are not among the first ``start``.
 
     Rows are ordered by receipt time, file and all feed fields, nulls first;
     rows tied in every one of those are identical, so the tie order does not
-    matter.  The limit is the feature here: a top-k sort keeps at most
-    ``end`` rows per partition, and past ``TOP_K_SLICE_LIMIT`` the rows are
-    numbered by a range-partitioned global position instead of one task.
+    matter.  One range-partitioned numbering serves both limits.
     """
     order = [F.col(c).asc_nulls_first() for c in ["received_at", "source_file", *FEED_FIELDS]]
-    if end <= TOP_K_SLICE_LIMIT:
-        head_end = reports.orderBy(*order).limit(end).select(*FEED_FIELDS)
-        head_start = reports.orderBy(*order).limit(start).select(*FEED_FIELDS)
-    else:
-        from skyledger.operators.ranking import with_global_position
-
-        numbered = with_global_position(reports.select("received_at", "source_file", *FEED_FIELDS), order, "_pos")
-        head_end = numbered.where(F.col("_pos") <= end).select(*FEED_FIELDS)
-        head_start = numbered.where(F.col("_pos") <= start).select(*FEED_FIELDS)
-    return head_end.subtract(head_start)
+    numbered = with_global_position(reports.select("received_at", "source_file", *FEED_FIELDS), order, "_pos")
+    head = numbered.where(F.col("_pos") <= end)
+    return head.select(*FEED_FIELDS).subtract(head.where(F.col("_pos") <= start).select(*FEED_FIELDS))
 
 
 def position_counts_by_report_date(stored: DataFrame) -> DataFrame:

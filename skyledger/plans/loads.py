@@ -20,7 +20,7 @@ from skyledger.operators import positions as P
 from skyledger.operators import quality as Q
 from skyledger.operators import schedule as S
 from skyledger.operators.ranking import with_global_position
-from skyledger.sources.store import read_stored, write_load
+from skyledger.sources.store import load_path, path_exists, read_stored, write_load
 
 FLIGHTS, STATUSES, AIRLINES, AIRPORTS, TRACKINGS = (
     "flights", "flight_statuses", "airlines", "airports", "flight_trackings",
@@ -49,7 +49,10 @@ def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
 def add_dimension_codes(spark: SparkSession, root: str, codes: DataFrame, load_id: str) -> dict[str, int]:
     """Store the (entity, code) pairs the airline and airport tables lack, under ``load_id``.
 
-    New keys continue after the largest stored key of each table.  Both
+    A stored code keeps its key for good: a rerun of a load adds only codes
+    that no load has stored, for flights of later loads may point to the others.
+    Returns the codes that each table now holds from this load.  New keys
+    continue after the largest stored key of each table.  Both
     tables are numbered in one distributed pass ordered by (entity, code);
     the per-entity key bases and offsets are one row per entity, joined by
     broadcast.
@@ -58,7 +61,7 @@ def add_dimension_codes(spark: SparkSession, root: str, codes: DataFrame, load_i
     stored = [
         df.select(F.lit(entity).alias("entity"), "iata_code", "id")
         for entity, table in tables.items()
-        if (df := read_stored(spark, root, table, exclude_load=load_id)) is not None
+        if (df := read_stored(spark, root, table)) is not None
     ]
     unseen = codes.select("entity", "code")
     bases = None
@@ -83,9 +86,8 @@ def add_dimension_codes(spark: SparkSession, root: str, codes: DataFrame, load_i
     for entity, table in tables.items():
         new = keyed.where(F.col("entity") == entity).select(
             "id", "iata_code", *[F.lit(None).cast("string").alias(c) for c in ("icao_code", "faa_code", "name")])
-        new, obs = _observed(new, table)
-        write_load(new, root, table, load_id)
-        written[table] = obs.get["rows"]
+        write_load(new, root, table, load_id, keep=True)
+        written[table] = read_stored(spark, root, table).where(F.col("load_id") == load_id).count()
     return written
 
 
@@ -174,10 +176,14 @@ def load_positions(spark: SparkSession, reports: DataFrame, root: str, load_id:
 
 
 def append_flight_tables(flights: DataFrame, statuses: DataFrame, root: str, load_id: str) -> dict[str, int]:
-    """Write flights, then statuses, under ``load_id``; a table with no rows is skipped."""
+    """Write flights, then statuses, under ``load_id``.
+
+    A table with no rows is skipped, unless an earlier run of the load stored
+    some: those are removed.
+    """
     written = {}
     for table, df in ((FLIGHTS, flights), (STATUSES, statuses)):
-        if df.isEmpty():
+        if df.isEmpty() and not path_exists(df.sparkSession, load_path(root, table, load_id)):
             continue
         df, obs = _observed(df, table)
         write_load(df, root, table, load_id)

@@ -105,12 +105,14 @@ def position_filter(
 
 
 def corrupt_record_quarantine_load(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Write corrupt position lines to a side location; return them as stored there."""
+    """Set corrupt position lines aside and load the others as positions; return the lines set aside."""
+    from skyledger.plans.loads import load_positions
     from skyledger.session import new_run_dir
 
-    side = (root or new_run_dir(spark, "quarantine")) + "/quarantine"
+    root = root or new_run_dir(spark, "quarantine")
+    side = root + "/quarantine"
     scanned = J.scan_lines(read_table(spark, base_dir, POSITION_LINES))
-    J.quarantine_corrupt(scanned, side)
+    load_positions(spark, J.quarantine_corrupt(scanned, side), root, "lines")
     return spark.read.parquet(side).select("line_id", "file_name", "line_no", "line")
 
 

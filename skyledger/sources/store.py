@@ -25,10 +25,17 @@ def load_path(root: str, table: str, load_id: str) -> str:
     return f"{table_root(root, table)}/{LOAD_ID}={load_id}"
 
 
-def write_load(df: DataFrame, root: str, table: str, load_id: str, partition_by: list[str] | None = None) -> str:
-    """Replace the rows of one load of a table with ``df``."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def write_load(
+    df: DataFrame, root: str, table: str, load_id: str, partition_by: list[str] | None = None, keep: bool = False,
+) -> str:
+    """Replace the rows of one load of a table with ``df``; with ``keep``, add to them."""
     path = load_path(root, table, load_id)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("append" if keep else "overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -38,10 +45,12 @@ def write_load(df: DataFrame, root: str, table: str, load_id: str, partition_by:
 def read_stored(spark: SparkSession, root: str, table: str, exclude_load: str | None = None) -> DataFrame | None:
     """All loads of a stored table with ``load_id`` as text, or None if nothing is stored yet."""
     path = table_root(root, table)
+    if not path_exists(spark, path):
+        return None
     try:
         df = spark.read.option("basePath", path).parquet(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+        if "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
     if not isinstance(df.schema[LOAD_ID].dataType, StringType):

@@ -23,15 +23,14 @@ def test_keys_are_distinct_stable_and_never_null(spark):
     assert all(v is not None for v in one.values())
 
 
-def test_long_position_slice_equals_top_k_slice(spark, data_root):
+def test_position_slice_equals_a_sorted_list(spark):
     from skyledger.operators import positions as P
 
-    reports = spark.read.parquet(f"{data_root}/sf0.01/position_reports.parquet")
-    short = P.position_slice(reports, 3000, 9000)
-    limit = P.TOP_K_SLICE_LIMIT
-    try:
-        P.TOP_K_SLICE_LIMIT = 10
-        long = P.position_slice(reports, 3000, 9000)
-    finally:
-        P.TOP_K_SLICE_LIMIT = limit
-    assert sorted(map(tuple, short.collect()), key=repr) == sorted(map(tuple, long.collect()), key=repr)
+    feed = spark.createDataFrame([(k, f"f{k % 7}") for k in range(300)], "n int, source_file string")
+    reports = feed.select(F.timestamp_seconds("n").alias("received_at"), "source_file", *[
+        (F.concat(F.lit("A"), (F.col("n") % 90).cast("string")) if c == "AircraftId" else F.lit(None).cast("string")).alias(c)
+        for c in P.FEED_FIELDS])
+    found = {r.AircraftId for r in P.position_slice(reports.repartition(5), 40, 75).collect()}
+    assert found == {f"A{k}" for k in range(40, 75)}
+    assert P.position_slice(reports, 400, 500).count() == 0
+    assert {r.AircraftId for r in P.position_slice(reports, 0, 1000).collect()} == {f"A{k}" for k in range(90)}
