@@ -188,12 +188,12 @@ def with_times(snap: DataFrame) -> DataFrame:
 
 
 def gate_timestamps(feed: DataFrame) -> DataFrame:
-    return snapshots(feed).select(
+    return statuses(items(feed)).select(
         *SNAPSHOT_KEY,
-        T.gate_instant("departure_estimated_outGate").alias("departure_estimated_out_gate"),
-        T.gate_instant("departure_actual_outGate").alias("departure_actual_out_gate"),
-        T.gate_instant("arrival_estimated_inGate").alias("arrival_estimated_in_gate"),
-        T.gate_instant("arrival_actual_inGate").alias("arrival_actual_in_gate"),
+        T.gate_instant("s.departure.estimatedTime.outGate.utc").alias("departure_estimated_out_gate"),
+        T.gate_instant("s.departure.actualTime.outGate.utc").alias("departure_actual_out_gate"),
+        T.gate_instant("s.arrival.estimatedTime.inGate.utc").alias("arrival_estimated_in_gate"),
+        T.gate_instant("s.arrival.actualTime.inGate.utc").alias("arrival_actual_in_gate"),
     )
 
 

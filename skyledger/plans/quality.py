@@ -17,7 +17,12 @@ def validate_schedules(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def flight_constraint_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.flight_constraint_check(schedule_jobs.flights(spark, base_dir), schedule_jobs.statuses(spark, base_dir))
+    return Q.flight_constraint_check(schedule_jobs.built_flights(spark, base_dir), schedule_jobs.statuses(spark, base_dir))
+
+
+def flight_constraint_check_routed(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """flight_constraint_check, with failing rows routed to ``ok=false`` of the written output."""
+    return routed(spark, flight_constraint_check(spark, base_dir), "ok", "flight-constraints", root)
 
 
 def reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -35,7 +40,7 @@ def split_schedule_documents(documents: DataFrame) -> tuple[DataFrame, DataFrame
     return checked.where(F.size("errors") == 0).drop("errors"), checked.where(F.size("errors") > 0)
 
 
-def _routed(spark: SparkSession, checked: DataFrame, flag: str, purpose: str, root: str | None) -> DataFrame:
+def routed(spark: SparkSession, checked: DataFrame, flag: str, purpose: str, root: str | None) -> DataFrame:
     """Write checked rows split by their flag; the false side is the reject output."""
     from skyledger.session import new_run_dir
 
@@ -46,9 +51,9 @@ def _routed(spark: SparkSession, checked: DataFrame, flag: str, purpose: str, ro
 
 def validate_schedules_routed(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """validate_schedules, with invalid documents routed to ``valid=false`` of the written output."""
-    return _routed(spark, validate_schedules(spark, base_dir), "valid", "validate-schedules", root)
+    return routed(spark, validate_schedules(spark, base_dir), "valid", "validate-schedules", root)
 
 
 def validate_positions_routed(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """validate_positions, with invalid reports routed to ``valid=false`` of the written output."""
-    return _routed(spark, P.validate_positions(position_jobs.reports(spark, base_dir)), "valid", "validate-positions", root)
+    return routed(spark, P.validate_positions(position_jobs.reports(spark, base_dir)), "valid", "validate-positions", root)

@@ -216,7 +216,7 @@ def apply_status_updates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cascade_delete_tables(spark: SparkSession, base_dir: str) -> dict:
-    """Each table before the deletes, with the function that applies them (None: untouched)."""
+    """Each table before the deletes, with the function that applies them."""
     deleted = D.deleted_codes(read_table(spark, base_dir, REFERENCE_EDITS))
     al, ap = dimensions(spark, base_dir)
     return {
@@ -224,16 +224,16 @@ def cascade_delete_tables(spark: SparkSession, base_dir: str) -> dict:
         "airports": (ap, lambda df: D.without_deleted(df, deleted, D.AIRPORT)),
         "flights": (schedule_jobs.flights(spark, base_dir), lambda df: D.flights_without_deleted(df, deleted)),
         "flight_statuses": (status_rows_with_flight(spark, base_dir), lambda df: D.flights_without_deleted(df, deleted)),
-        "flight_trackings": (position_jobs.stored_positions(spark, base_dir), None),
+        "flight_trackings": (position_jobs.stored_positions(spark, base_dir), lambda df: df),
     }
 
 
 def cascade_delete(spark: SparkSession, base_dir: str, root: str | None = None, version: str = "after-deletes") -> DataFrame:
-    """Apply delete edits with their cascade and write each changed table as a new version.
+    """Apply delete edits with their cascade and write each table as a new version.
 
-    Positions have no key to airlines or airports, so they are not touched
-    and keep their current version.  Both counts of a table come from one
-    write: the rows entering the delete step are observed on the way.
+    Positions have no key to airlines or airports, so all of them stay.  Both
+    counts of a table come from one write: the rows entering the delete step
+    are observed on the way.
     """
     from skyledger.plans.loads import _observed, _run_root
     from skyledger.sources.store import write_load
@@ -241,10 +241,6 @@ def cascade_delete(spark: SparkSession, base_dir: str, root: str | None = None,
     root = _run_root(spark, "cascade-delete", root)
     rows = []
     for table, (before, apply_deletes) in cascade_delete_tables(spark, base_dir).items():
-        if apply_deletes is None:
-            n = before.count()
-            rows.append((table, int(n), int(n)))
-            continue
         before, before_obs = _observed(before, table + "_before")
         after, after_obs = _observed(apply_deletes(before), table + "_after")
         write_load(after, root, table, version)

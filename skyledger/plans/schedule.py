@@ -11,6 +11,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators import latest as L
+from skyledger.operators import quality as Q
 from skyledger.operators import reports as R
 from skyledger.operators import schedule as S
 from skyledger.sources.tables import SCHEDULE_FEED, read_columns, read_table
@@ -25,11 +27,16 @@ def timed(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.timed_scheduled_snapshots(read_feed(spark, base_dir))
 
 
-def flights(spark: SparkSession, base_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """flights rows built from the feed, without writing them."""
+def built_flights(spark: SparkSession, base_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """flights rows built from the feed, before the rules of the stored table apply."""
     return S.flight_rows(timed(spark, base_dir), extra)
 
 
+def flights(spark: SparkSession, base_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The flights rows that a schedule load stores, without writing them."""
+    return built_flights(spark, base_dir, extra).where(Q.flight_passes())
+
+
 def statuses(spark: SparkSession, base_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
     return S.status_rows(timed(spark, base_dir), extra)
 
@@ -70,7 +77,12 @@ def scheduled_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def gate_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.gate_timestamps(read_table(spark, base_dir, SCHEDULE_FEED))
+    feed = read_columns(spark, base_dir, SCHEDULE_FEED, [
+        "envelope_id", "received_at",
+        "data.statusDetails.departure.estimatedTime.outGate.utc", "data.statusDetails.departure.actualTime.outGate.utc",
+        "data.statusDetails.arrival.estimatedTime.inGate.utc", "data.statusDetails.arrival.actualTime.inGate.utc",
+    ])
+    return S.gate_timestamps(feed)
 
 
 def status_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -111,6 +123,15 @@ def drop_bad_schedule(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.drop_bad_schedule(read_feed(spark, base_dir))
 
 
+def drop_bad_schedule_routed(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """drop_bad_schedule, written with rejected snapshots and their reason apart under ``accepted=false``."""
+    from skyledger.plans.quality import routed
+
+    checked = timed(spark, base_dir).select(
+        *S.SNAPSHOT_KEY, "scheduled_departure", "scheduled_arrival", "accepted", S.reject_reason().alias("reason"))
+    return routed(spark, checked, "accepted", "drop-bad-schedule", root).drop("reason")
+
+
 def flight_facts(spark: SparkSession, base_dir: str) -> DataFrame:
     return flights(spark, base_dir)
 
@@ -159,6 +180,19 @@ def latest_status_per_flight(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest(flights(spark, base_dir, ("sequenceNumber", "received_at", "updated_at", "status_state")))
 
 
+def feed_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    feed = read_columns(spark, base_dir, SCHEDULE_FEED, ["envelope_id", "received_at", "data.statusDetails.updatedAt"])
+    return R.feed_latency(feed)
+
+
+def flight_instance_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    feed = read_columns(spark, base_dir, SCHEDULE_FEED, [
+        "envelope_id", "received_at", "data.flightType", "data.sequenceNumber",
+        "data.statusDetails.departure.actualTime.outGate.utc", "data.statusDetails.arrival.actualTime.inGate.utc",
+    ])
+    return L.flight_instance_timeline(feed)
+
+
 def delay_totals_by_route(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.delay_totals_by_route(flights(spark, base_dir, ("departure_delay_minutes",)))
 

@@ -261,3 +261,68 @@ STATUS_TRANSITION_COUNTS_SQL = SNAPSHOTS_CTE + r"""
 )
 SELECT from_state, to_state, count(*) AS transitions FROM seq WHERE next_status_no IS NOT NULL GROUP BY ALL
 """
+
+FLIGHT_INSTANCE_TIMELINE_SQL = SNAPSHOTS_CTE + r"""
+, known AS (
+  SELECT sequence_number, dep_act, arr_act, envelope_id, item_no,
+    row_number() OVER (PARTITION BY sequence_number, dep_act IS NULL ORDER BY received_at, envelope_id, item_no, status_no) AS dep_no,
+    row_number() OVER (PARTITION BY sequence_number, arr_act IS NULL ORDER BY received_at, envelope_id, item_no, status_no) AS arr_no
+  FROM sched WHERE sequence_number IS NOT NULL
+)
+SELECT sequence_number,
+  max(dep_act) FILTER (dep_no = 1) AS actual_out_gate,
+  max(envelope_id) FILTER (dep_no = 1 AND dep_act IS NOT NULL) AS out_gate_envelope_id,
+  max(item_no) FILTER (dep_no = 1 AND dep_act IS NOT NULL) AS out_gate_item_no,
+  max(arr_act) FILTER (arr_no = 1) AS actual_in_gate,
+  max(envelope_id) FILTER (arr_no = 1 AND arr_act IS NOT NULL) AS in_gate_envelope_id,
+  max(item_no) FILTER (arr_no = 1 AND arr_act IS NOT NULL) AS in_gate_item_no
+FROM known GROUP BY sequence_number
+"""
+
+FEED_LATENCY_SQL = SNAPSHOTS_CTE + r"""
+, newest AS (SELECT envelope_id, max(updated_at) AS latest_update FROM timed GROUP BY envelope_id),
+late AS (
+  SELECT envelope_id, received_at, CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS received_date, latest_update,
+    (epoch_us(received_at) - epoch_us(latest_update)) / 1000000.0 AS latency_seconds
+  FROM schedule_feed LEFT JOIN newest USING (envelope_id)
+),
+days AS (
+  SELECT received_date, quantile_disc(latency_seconds, 0.5) AS day_p50, quantile_disc(latency_seconds, 0.9) AS day_p90
+  FROM late WHERE latency_seconds IS NOT NULL GROUP BY received_date
+)
+SELECT late.*, day_p50, day_p90 FROM late LEFT JOIN days USING (received_date)
+"""
+
+UPDATE_REFERENCE_TABLES_SQL = SNAPSHOTS_CTE + r"""
+, stored AS (
+  SELECT 'airline' AS entity, carrier_iata AS iata_code FROM sched
+  UNION SELECT 'airport', departure_iata FROM sched
+  UNION SELECT 'airport', arrival_iata FROM sched
+),
+last AS (
+  SELECT * FROM reference_edits WHERE entity IN ('airline', 'airport') AND action IN ('upsert', 'delete')
+  QUALIFY row_number() OVER (PARTITION BY entity, iata_code ORDER BY edited_at DESC, edit_id DESC) = 1
+),
+gone AS (SELECT entity, iata_code FROM last WHERE action = 'delete'),
+members AS (
+  SELECT s.entity, s.iata_code FROM stored s
+  UNION SELECT entity, iata_code FROM last WHERE action = 'upsert'
+),
+left_over AS (
+  SELECT * FROM flights f WHERE NOT EXISTS (
+    SELECT 1 FROM gone g WHERE (g.entity = 'airline' AND g.iata_code IS NOT DISTINCT FROM f.carrier_iata)
+      OR (g.entity = 'airport' AND (g.iata_code IS NOT DISTINCT FROM f.departure_iata
+                                    OR g.iata_code IS NOT DISTINCT FROM f.arrival_iata)))
+),
+uses AS (
+  SELECT 'airline' AS entity, carrier_iata AS code FROM left_over
+  UNION ALL SELECT 'airport', departure_iata FROM left_over
+  UNION ALL SELECT 'airport', arrival_iata FROM left_over WHERE arrival_iata IS DISTINCT FROM departure_iata
+),
+counts AS (SELECT entity, code, count(*) AS flights FROM uses GROUP BY ALL)
+SELECT m.entity, m.iata_code, l.icao_code, l.faa_code, l.name, coalesce(c.flights, 0) AS flights
+FROM members m
+LEFT JOIN last l ON l.entity = m.entity AND l.iata_code IS NOT DISTINCT FROM m.iata_code
+LEFT JOIN counts c ON c.entity = m.entity AND c.code IS NOT DISTINCT FROM m.iata_code
+WHERE l.action IS NULL OR l.action = 'upsert'
+"""

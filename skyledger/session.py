@@ -32,8 +32,9 @@ def build_session(master: str | None = None, app_name: str = "skyledger", **conf
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Where that is unset (a
-    local session, a test), a folder under the SQL warehouse is used.  The
+    It is the cluster's ``spark.checkpoint.dir``.  Where that is unset, a
+    local session uses a folder under the SQL warehouse, and any other is
+    refused: its machines may not share that folder.  The
     folder is registered as the context's checkpoint folder, so every
     executor sees the same path and ``DataFrame.checkpoint`` works.
     """
@@ -43,6 +44,8 @@ def work_root(spark: SparkSession) -> str:
         return registered.rstrip("/")
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         current = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_skyledger_work"
     sc.setCheckpointDir(current)
     return (sc.getCheckpointDir() or current).rstrip("/")
