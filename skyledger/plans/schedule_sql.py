@@ -256,7 +256,7 @@ STATUS_TRANSITION_COUNTS_SQL = SNAPSHOTS_CTE + r"""
 , seq AS (
   SELECT state AS from_state,
     lead(state) OVER w AS to_state, lead(status_no) OVER w AS next_status_no
-  FROM flights
+  FROM flights WHERE sequence_number IS NOT NULL
   WINDOW w AS (PARTITION BY sequence_number ORDER BY updated_at NULLS FIRST, received_at, envelope_id, item_no, status_no)
 )
 SELECT from_state, to_state, count(*) AS transitions FROM seq WHERE next_status_no IS NOT NULL GROUP BY ALL
