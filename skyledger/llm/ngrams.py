@@ -34,7 +34,6 @@ CHUNK_BYTES = 12_000_000
 PLACES = 256  # the first byte of an n-gram's hash names the place that counts it
 END = np.uint64(0x5EED0FE0D0C5)
 CONTEXT_BUCKETS = 24
-TUNING_SHARE = 10  # the weights are learned on one chunk of this many
 STEPS = 8  # grid of the tuning histogram: steps per halving of a probability
 SMOOTHING = 0.1  # of the plain unigram score
 
@@ -61,9 +60,8 @@ def score_texts(docs: DataFrame, training: str, id_column: str = "doc_id", text_
     counted = totals.where("chunk is not null").drop("tokens", "types")
     chunks = source.mapInArrow(_name_chunks, f"chunk bigint, id {id_type}, text string, train boolean")
 
-    tuning = F.col("chunk") % TUNING_SHARE == 0
     histogram = (
-        chunks.where(tuning).groupBy("chunk").cogroup(counted.where(tuning).groupBy("chunk"))
+        chunks.drop("id").groupBy("chunk").cogroup(counted.groupBy("chunk"))
         .applyInArrow(partial(_held_out, tokens), "context int, bigram int, unigram int, n double")
         .groupBy("context", "bigram", "unigram").agg(F.sum("n").alias("n")).toPandas()  # bounded by the grid
     )
@@ -75,9 +73,8 @@ def score_texts(docs: DataFrame, training: str, id_column: str = "doc_id", text_
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Numbered chunks of bounded size.  The tuning share is spread over the tasks."""
+    """Numbered chunks of bounded size."""
     number = TaskContext.get().partitionId() << 24
-    number += TaskContext.get().partitionId() % TUNING_SHARE - number % TUNING_SHARE + TUNING_SHARE
     for batch in batches:
         for part in by_size(batch, "text", CHUNK_BYTES):
             yield number, part
