@@ -5,11 +5,14 @@ placeholders, the other words are lower-cased without punctuation.  Windows of
 five template words are joined by hash with those of the benchmark.  A document
 holds an item when it has at least half of the item's windows and the values in
 the placeholders match up: one value of the item always stands for the same
-value of the document, as in a question asked anew with other figures.
+value of the document, as in a question asked anew with other figures.  A
+document may hold an item several times with different figures, so the values are
+compared within each occurrence.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -119,27 +122,64 @@ def find_leaks(
     ``matched`` of the item's ``windows`` distinct windows occur in the document.
     Of the ``slots`` distinct pairs of an item's value and the document's value
     in its place, ``consistent`` are the only one for the item's value; at least
-    half of them must be.  Null or empty texts, rows without id and items of
-    fewer than five words match nothing.  Rows that share an id count as one.
+    half of them must be, in the whole document or in one occurrence of the item.
+    The figures are those of the occurrence that matches best.  Null or empty
+    texts, rows without id and items of fewer than five words match nothing.
+    Rows that share an id count as one.
     """
-    items = _window_rows(
+    items = stored(_window_rows(
         benchmark.select(F.col(item_column).alias("id"), F.col(item_text_column).alias("text")).where("id is not null"), None
-    ).select(F.col("id").alias("item"), "window", F.col("slots").alias("item_slots")).dropDuplicates(["item", "window"])
-    items = stored(items, "benchmark-windows")
+    ).select(F.col("id").alias("item"), F.col("place").alias("at"), "window", F.col("slots").alias("theirs")).distinct(), "benchmark-windows")
+    sizes = items.groupBy("item").agg(F.countDistinct("window").alias("windows"), (F.max("at") + WINDOW).alias("words"))
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
-    hits = _window_rows(source, hash_flags(items, "window")).select("id", "window", "slots").distinct().join(items, "window")
-    matched = hits.groupBy("id", "item").agg(F.countDistinct("window").alias("matched"))
-    sizes = items.groupBy("item").agg(F.count("*").alias("windows"))
-    found = matched.join(sizes, "item").where(F.col("matched") >= F.col("windows") * least_share)
-    pairs = (
-        hits.where(F.size("slots") > 0)
-        .select("id", "item", F.explode(F.arrays_zip("item_slots", "slots")).alias("pair"))
-        .select("id", "item", F.col("pair.item_slots").alias("theirs"), F.col("pair.slots").alias("ours")).distinct()
-        .groupBy("id", "item", "theirs").agg(F.count("*").alias("n"))
-        .groupBy("id", "item").agg(F.sum("n").alias("slots"), F.sum(F.when(F.col("n") == 1, 1).otherwise(0)).alias("consistent"))
-    )
-    return (
-        found.join(pairs, ["id", "item"], "left").na.fill(0, ["slots", "consistent"])
-        .where("2 * consistent >= slots")
-        .select(F.col("id").alias(id_column), F.col("item").alias(item_column), "matched", "windows", "slots", "consistent")
+    hits = (
+        _window_rows(source, hash_flags(items, "window")).distinct().join(items, "window")
+        .groupBy("id", "item").agg(F.collect_list(F.struct("place", "at", "window", "slots", "theirs")).alias("hits"))
+        .join(sizes, "item").where(F.size(F.array_distinct("hits.window")) >= F.col("windows") * least_share)
     )
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [
+                best_occurrence([tuple(h.values()) for h in found.as_py()], words.as_py(), windows.as_py() * least_share)
+                for found, words, windows in zip(*(batch.column(c) for c in ("hits", "words", "windows")))]
+            kept = pa.array([k for k, row in enumerate(rows) if row], pa.int64())
+            figures = np.array([row for row in rows if row], np.int64).reshape(-1, 3)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(kept) for c in ("id", "item")), pa.array(figures[:, 0]), batch.column("windows").take(kept),
+                 pa.array(figures[:, 1]), pa.array(figures[:, 2])],
+                names=["id", "item", "matched", "windows", "slots", "consistent"])
+
+    id_type, item_type = (hits.schema[c].dataType.simpleString() for c in ("id", "item"))
+    found = hits.mapInArrow(
+        judge, f"id {id_type}, item {item_type}, matched bigint, windows bigint, slots bigint, consistent bigint")
+    return found.withColumnsRenamed({"id": id_column, "item": item_column})
+
+
+def best_occurrence(hits: list[tuple], words: int, least: float) -> tuple[int, int, int] | None:
+    """(matched, slots, consistent) of the best match of an item of ``words`` words, or None.
+
+    A hit is a window's place in the document and in the item, its hash, and the
+    values in its placeholders in both.  The hits of one occurrence have about the
+    same shift between both places; those of two differ by the item's length.
+    """
+    support = Counter(place - at for place, at, *_ in hits)
+    aligned = {}
+    for hit in sorted(hits, key=lambda h: (support[h[0] - h[1]], -h[1])):
+        aligned[hit[0], hit[2], tuple(hit[3])] = hit  # of an item's equal windows, the one whose neighbours match too
+    groups = defaultdict(list)
+    step = max(1, words // 2)
+    for hit in aligned.values():
+        band = (hit[0] - hit[1]) // step
+        for group in (None, band, band - 1):  # None is the whole document
+            groups[group].append(hit)
+    best = None
+    for group in groups.values():
+        matched = len({hit[2] for hit in group})
+        if matched >= least:
+            pairs = {pair for *_, ours, theirs in group for pair in zip(theirs, ours)}
+            partners = Counter(theirs for theirs, _ in pairs)
+            consistent = sum(n == 1 for n in partners.values())
+            if 2 * consistent >= len(pairs):
+                best = max(best or (0, 0, 0), (matched, len(pairs), consistent))
+    return best

@@ -117,6 +117,18 @@ def test_questions_with_other_figures_are_found(spark):
     assert find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark.limit(0)).count() == 0
 
 
+def test_a_question_is_found_beside_its_variants(spark):
+    """The questions are made up for the test."""
+    def ask(a, b, c):
+        return f"A farmer has {a} red hens and sells {b} of them so how many of the {c} eggs does each buyer get"
+
+    twice = "they add 4 to the old sum and then they add 9 to the old sum and then they stop"
+    benchmark = spark.createDataFrame([(1, ask(12, 5, 30)), (2, twice)], "item_id long, text string")
+    rows = [(1, f"{ask(12, 5, 30)}. {ask(14, 6, 32)}. {ask(16, 7, 34)}."), (2, f"{ask(14, 6, 32)}. Now {ask(16, 7, 34)}."), (3, twice)]
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 1), (3, 2)}
+
+
 def test_packed_pieces_hold_every_token_once(spark):
     from tokenizers import Tokenizer
 
