@@ -8,12 +8,16 @@ the placeholders match up: one value of the item always stands for the same
 value of the document, as in a question asked anew with other figures.  A
 document may hold an item several times with different figures, so the values are
 compared within each occurrence.
+
+Items made of little but numbers and names have no template to speak of, and
+short ones no window.  So a document also holds an item when it has half of the
+windows of the item's very words, or all words of an item shorter than a window.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -79,38 +83,58 @@ def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return out, words, number | name | unit, np.searchsorted(starts, offsets)
 
 
-def windows(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Template windows of a batch: text number, place in the text, hash; then the words and placeholder flags by window."""
-    shape, words, slot, first = template(texts)
-    n = max(0, len(shape) - WINDOW + 1)
-    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    hashes = shape[:n].copy()
-    slots = slot[:n].astype(np.int8)
-    for k in range(1, WINDOW):
-        hashes = mix(hashes * np.uint64(0x9E3779B97F4A7C15) + shape[k:n + k])
-        slots += slot[k:n + k]
-    good = np.flatnonzero((text[:n] == text[WINDOW - 1:]) & (slots <= WINDOW - LITERAL_WORDS))
-    around = good[:, None] + np.arange(WINDOW)
-    return text[good], good - first[text[good]], hashes[good], around, words, slot
-
+def _window_rows(rows: DataFrame, present: np.ndarray | None = None, short: Iterable[int] = ()) -> DataFrame:
+    """(id, literal, place, window, slots) per window of a text.
 
-def _window_rows(rows: DataFrame, present: np.ndarray | None) -> DataFrame:
-    """(id, place, window, slots) per template window; with ``present`` flags, only windows that may be among them."""
+    Template windows have few placeholders, whose values are in ``slots``, and a
+    ``literal`` of 0.  Literal windows are that many of the words themselves,
+    numbers and names included.
+    A benchmark item shorter than a window is one literal window.  With
+    ``present`` flags the rows are documents: only windows that may be among the
+    flagged ones are given, literal ones also in the sizes of ``short``, and none
+    twice that is the same in both forms.
+    """
     shared = None if present is None else rows.sparkSession.sparkContext.broadcast(present)
+    sizes = sorted(short) if shared is not None else range(1, WINDOW)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text, place, hashes, around, words, slot = windows(batch.column("text"))
-            if shared is not None:
-                kept = may_hold(shared.value, hashes)
-                text, place, hashes, around = text[kept], place[kept], hashes[kept], around[kept]
-            values = [w[s].view(np.int64) for w, s in zip(words[around], slot[around])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(text)), pa.array(place, pa.int64()), pa.array(hashes.view(np.int64)),
-                 pa.array(values, pa.list_(pa.int64()))], names=["id", "place", "window", "slots"])
+            shape, words, slot, first = template(batch.column("text"))
+            text = np.repeat(np.arange(len(first) - 1), np.diff(first))
+            slots = np.concatenate([[0], np.cumsum(slot)])
+            for literal in (0, WINDOW, *sizes):
+                size = literal or WINDOW
+                hashes = _runs(words if literal else shape, size)
+                n = len(hashes)
+                good = text[:n] == text[size - 1:]
+                if not literal:
+                    good &= slots[size:] - slots[:n] <= WINDOW - LITERAL_WORDS
+                elif size < WINDOW and shared is None:
+                    good &= np.diff(first)[text[:n]] == size
+                elif size == WINDOW and shared is not None:
+                    good &= slots[size:] > slots[:n]
+                if shared is not None:
+                    good &= may_hold(shared.value, hashes)
+                at = np.flatnonzero(good)
+                around = at[:, None] + np.arange(0 if literal else WINDOW)
+                values = [w[s].view(np.int64) for w, s in zip(words[around], slot[around])]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(pa.array(text[at])), pa.array(np.full(len(at), literal), pa.int32()),
+                     pa.array(at - first[text[at]], pa.int64()), pa.array(hashes[at].view(np.int64)),
+                     pa.array(values, pa.list_(pa.int64()))],
+                    names=["id", "literal", "place", "window", "slots"])
 
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(find, f"id {id_type}, place bigint, window bigint, slots array<bigint>")
+    return rows.mapInArrow(find, f"id {id_type}, literal int, place bigint, window bigint, slots array<bigint>")
+
+
+def _runs(words: np.ndarray, size: int) -> np.ndarray:
+    """Hash of each run of ``size`` words of a batch, also across texts."""
+    n = max(0, len(words) - size + 1)
+    hashes = words[:n].copy()
+    for k in range(1, size):
+        hashes = mix(hashes * np.uint64(0x9E3779B97F4A7C15) + words[k:n + k])
+    return hashes
 
 
 def find_leaks(
@@ -123,19 +147,21 @@ def find_leaks(
     Of the ``slots`` distinct pairs of an item's value and the document's value
     in its place, ``consistent`` are the only one for the item's value; at least
     half of them must be, in the whole document or in one occurrence of the item.
-    The figures are those of the occurrence that matches best.  Null or empty
-    texts, rows without id and items of fewer than five words match nothing.
-    Rows that share an id count as one.
+    The figures are those of the occurrence that matches best, by template or
+    word for word.  An item of fewer than five words is found where these stand
+    in a row.  Null or empty texts and rows without id match nothing.  Rows that
+    share an id count as one.
     """
     items = stored(_window_rows(
-        benchmark.select(F.col(item_column).alias("id"), F.col(item_text_column).alias("text")).where("id is not null"), None
-    ).select(F.col("id").alias("item"), F.col("place").alias("at"), "window", F.col("slots").alias("theirs")).distinct(), "benchmark-windows")
-    sizes = items.groupBy("item").agg(F.countDistinct("window").alias("windows"), (F.max("at") + WINDOW).alias("words"))
+        benchmark.select(F.col(item_column).alias("id"), F.col(item_text_column).alias("text")).where("id is not null")
+    ).select(F.col("id").alias("item"), "literal", F.col("place").alias("at"), "window", F.col("slots").alias("theirs")).distinct(), "benchmark-windows")
+    sizes = items.groupBy("item", "literal").agg(F.countDistinct("window").alias("windows"), (F.max("at") + WINDOW).alias("words"))
+    short = [r.literal for r in items.where(F.col("literal").between(1, WINDOW - 1)).select("literal").distinct().collect()]
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
     hits = (
-        _window_rows(source, hash_flags(items, "window")).distinct().join(items, "window")
-        .groupBy("id", "item").agg(F.collect_list(F.struct("place", "at", "window", "slots", "theirs")).alias("hits"))
-        .join(sizes, "item").where(F.size(F.array_distinct("hits.window")) >= F.col("windows") * least_share)
+        _window_rows(source, hash_flags(items, "window"), short).drop("literal").distinct().join(items, "window")
+        .groupBy("id", "item", "literal").agg(F.collect_list(F.struct("place", "at", "window", "slots", "theirs")).alias("hits"))
+        .join(sizes, ["item", "literal"]).where(F.size(F.array_distinct("hits.window")) >= F.col("windows") * least_share)
     )
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,7 +179,9 @@ def find_leaks(
     id_type, item_type = (hits.schema[c].dataType.simpleString() for c in ("id", "item"))
     found = hits.mapInArrow(
         judge, f"id {id_type}, item {item_type}, matched bigint, windows bigint, slots bigint, consistent bigint")
-    return found.withColumnsRenamed({"id": id_column, "item": item_column})
+    best = found.groupBy("id", "item").agg(
+        F.max_by(F.struct("matched", "windows", "slots", "consistent"), F.struct(F.col("matched") / F.col("windows"), "matched")).alias("best"))
+    return best.select(F.col("id").alias(id_column), F.col("item").alias(item_column), "best.*")
 
 
 def best_occurrence(hits: list[tuple], words: int, least: float) -> tuple[int, int, int] | None:

@@ -113,7 +113,7 @@ def test_questions_with_other_figures_are_found(spark):
             (7, "Eve has 5 apples and buys 7 kg more from Bob so how many does Tom have now")]
     found = find_leaks(spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, item_id string"), benchmark)
     assert {(r.doc_id, r.item_id) for r in found.collect()} >= {(1, 1), (6, 1)}
-    assert {r.doc_id for r in found.collect()} <= {1, 6, 7}
+    assert {r.doc_id for r in found.collect()} <= {1, 5, 6, 7}
     assert find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark.limit(0)).count() == 0
 
 
@@ -129,6 +129,16 @@ def test_a_question_is_found_beside_its_variants(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 1), (3, 2)}
 
 
+def test_questions_of_numbers_and_short_ones_are_found(spark):
+    """The questions are made up for the test."""
+    items = ["Solve 3x + 5 = 20 for x", "What is 12 + 7 * 3 - 4", "Define entropy"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = [(k, f"First some words. {item}? Then others.") for k, item in enumerate(items)]
+    rows += [(10, "Solve 4x + 6 = 30 for y"), (11, "What is 1 + 2 * 9 - 5"), (12, "define the entropy"), (13, "entropy"), (14, None)]
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (1, 1), (2, 2)]
+
+
 def test_packed_pieces_hold_every_token_once(spark):
     from tokenizers import Tokenizer
 
