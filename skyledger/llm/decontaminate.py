@@ -10,8 +10,9 @@ document may hold an item several times with different figures, so the values ar
 compared within each occurrence.
 
 Items made of little but numbers and names have no template to speak of, and
-short ones no window.  So a document also holds an item when it has half of the
-windows of the item's very words, or all words of an item shorter than a window.
+short ones no window; and capitals tell no names where all words have them.  So a
+document also holds an item when it has half of the windows of the item's very
+words in any case, or all words of an item shorter than a window.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +60,9 @@ def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     A word with a digit is a number.  A unit counts only after a number.  A name
     is a capitalised word that does not begin a sentence.  Punctuation alone is no word.
     """
-    data, offsets = text_buffer(texts)
+    written, edges = text_buffer(texts)
+    capital = _UPPER[written[word_bounds(written, edges)[0]]]
+    data, offsets = text_buffer(pc.utf8_lower(texts))  # letters beyond A to Z may change their length
     starts, ends = word_bounds(data, offsets)
     words = hash_spans(data, starts, ends, _PUNCTUATION)
     real = words != mix(np.zeros(1, np.uint64))[0]
@@ -68,7 +72,7 @@ def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
         number = digits[ends] > digits[starts]
         after_end = np.concatenate([[True], _SENTENCE_END[data[ends[:-1] - 1]]])
         after_end[np.minimum(np.searchsorted(starts, offsets[:-1]), len(starts) - 1)] = True
-        name = _UPPER[data[starts]] & ~after_end & ~number
+        name = capital & ~after_end & ~number
         words, number, name = words[real], number[real], name[real]
     else:
         name = number

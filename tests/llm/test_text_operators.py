@@ -112,7 +112,7 @@ def test_questions_with_other_figures_are_found(spark):
             (2, "Anna has 5 apples"), (3, None), (4, ""), (5, item.upper()), (6, item), (6, item), (None, item),
             (7, "Eve has 5 apples and buys 7 kg more from Bob so how many does Tom have now")]
     found = find_leaks(spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, item_id string"), benchmark)
-    assert {(r.doc_id, r.item_id) for r in found.collect()} >= {(1, 1), (6, 1)}
+    assert {(r.doc_id, r.item_id) for r in found.collect()} >= {(1, 1), (5, 1), (6, 1)}
     assert {r.doc_id for r in found.collect()} <= {1, 5, 6, 7}
     assert find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark.limit(0)).count() == 0
 
@@ -139,6 +139,15 @@ def test_questions_of_numbers_and_short_ones_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (1, 1), (2, 2)]
 
 
+def test_exact_wording_is_found_in_any_case(spark):
+    """The question is made up for the test."""
+    item = "Én qué año ñandú Élan compró Óscar İzmir über Änderung"
+    rows = [(1, item.upper()), (2, item.title()), (3, item.lower()), (4, item)]
+    found = find_leaks(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == {1, 2, 3, 4}
+
+
 def test_packed_pieces_hold_every_token_once(spark):
     from tokenizers import Tokenizer
 
