@@ -153,8 +153,8 @@ def _replaced(text: Column, spans: Column) -> Column:
 def disclosing_terms(texts: DataFrame, holding: DataFrame) -> DataFrame:
     """(_key, general, removed): terms to generalise and to remove in each text that holds entities.
 
-    Shares are those of documents: of all of them for a term, and of the
-    documents around an entity for both together.  Contexts that are equal on
+    Shares are those of distinct texts: of all of them for a term, and of those
+    around an entity for both together.  Contexts that are equal on
     one side count once, so that copies of one document are no evidence.
     """
     around = stored(_contexts(holding), "entity-contexts")
@@ -166,10 +166,10 @@ def disclosing_terms(texts: DataFrame, holding: DataFrame) -> DataFrame:
     support = stored(support.select("entity", "term", "together"), "entity-terms")
     words = F.array_distinct(F.split(F.lower("text"), _SPACE))
     spread = (
-        texts.select(F.explode(words).alias("term"))
-        .join(support.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("with_term")))
+        texts.select(F.xxhash64("text").alias("copy"), F.explode(words).alias("term"))
+        .join(support.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.countDistinct("copy").alias("with_term")))
     entities = around.select("entity", "_key").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
-    total = texts.agg(F.count("*").alias("total"))
+    total = texts.agg(F.countDistinct(F.xxhash64("text")).alias("total"))
     share = F.log(F.col("together") * F.col("total") / (F.col("with_term") * F.col("with_entity"))) / F.log(
         F.col("total") / F.col("with_entity"))
     disclosed = (

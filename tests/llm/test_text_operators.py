@@ -61,6 +61,17 @@ def test_words_that_give_an_address_away_are_removed(spark):
     assert sum(len(found[k].spans) for k in range(8)) == 16
 
 
+def test_copies_do_not_hide_words_that_give_an_address_away(spark):
+    """The nickname and the address are made up for the test."""
+    rng = random.Random(5)
+    def some():
+        return " ".join("".join(rng.choices("abcdefgh", k=3)) for _ in range(12))
+    letters = [f"{some()} Zorblax x.y@mail.example {some()}" for _ in range(5)]
+    rows = list(enumerate(letters * 20 + [some() for _ in range(300)]))
+    found = pii.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id < 100").collect()
+    assert len(found) == 100 and all("Zorblax" not in r.safe_text for r in found)
+
+
 def test_conversations_come_back_from_their_format(spark):
     """Turns made up for the test, some of which imitate the template's own marks."""
     rng = random.Random(4)
