@@ -39,7 +39,8 @@ PLACEHOLDERS = {"email": "[EMAIL]", "ip": "[IP]", "card": "[CARD]", "phone": "[P
 GENERAL_TERM, NO_TERM = "[TERM]", ""
 
 CONTEXT_WORDS = 8  # on each side of an entity
-LEAST_CONTEXTS = 4  # different ones in which a term stands beside an entity; fewer are no evidence
+LEAST_CONTEXTS = 4  # different ones in which a term stands with an entity; fewer are no evidence
+SKETCHES = 3  # of each text, to tell different texts from edited copies
 GENERALISE_AT, REMOVE_AT = 0.8, 0.95  # disclosed share of the entity's information
 
 _SPACE = r"[\x20\x09-\x0D]+"
@@ -153,50 +154,69 @@ def _replaced(text: Column, spans: Column) -> Column:
 def disclosing_terms(texts: DataFrame, holding: DataFrame) -> DataFrame:
     """(_key, general, removed): terms to generalise and to remove in each text that holds entities.
 
-    Shares are those of distinct texts: of all of them for a term, and of those
-    around an entity for both together.  Contexts that are equal on
-    one side count once, so that copies of one document are no evidence.
+    All words of a text that holds an entity are candidates.  Shares are those of
+    distinct texts: of all of them for a term, and of those around an entity for
+    both together.  A term has to stand with the entity in several texts that
+    differ as a whole or on both sides of the entity, so that copies of one
+    document, edited or not, are no evidence.
     """
     around = stored(_contexts(holding), "entity-contexts")
+    # No term has more contexts than its entity, so the words of all other texts can stay where they are.
+    frequent = around.groupBy("entity").agg(_evidence().alias("contexts"), F.countDistinct("_key").alias("with_entity")).where(
+        F.col("contexts") >= LEAST_CONTEXTS)
+    frequent = stored(frequent.drop("contexts"), "frequent-entities")
+    around = around.join(frequent.select("entity"), "entity", "left_semi")
+    words = F.array_distinct(F.split(F.lower("text"), _SPACE))
+    terms = F.filter(words, lambda w: F.regexp_like(w, F.lit(r"^[^0-9@\\]*\p{L}{2}[^0-9@\\]*$")))
+    beside = stored(
+        texts.withColumn("_key", F.md5("text")).join(around.select("_key").distinct(), "_key", "left_semi")
+        .select("_key", F.explode(terms).alias("term")).distinct(), "entity-words")
     support = (
-        around.groupBy("entity", "term")
-        .agg(F.countDistinct("left").alias("left"), F.countDistinct("right").alias("right"), F.countDistinct("_key").alias("together"))
-        .where(F.least("left", "right") >= LEAST_CONTEXTS)
+        around.join(beside, "_key").groupBy("entity", "term")
+        .agg(_evidence().alias("contexts"), F.countDistinct("_key").alias("together")).where(F.col("contexts") >= LEAST_CONTEXTS)
     )
     support = stored(support.select("entity", "term", "together"), "entity-terms")
-    words = F.array_distinct(F.split(F.lower("text"), _SPACE))
     spread = (
         texts.select(F.xxhash64("text").alias("copy"), F.explode(words).alias("term"))
         .join(support.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.countDistinct("copy").alias("with_term")))
-    entities = around.select("entity", "_key").distinct().groupBy("entity").agg(F.count("*").alias("with_entity"))
     total = texts.agg(F.countDistinct(F.xxhash64("text")).alias("total"))
     share = F.log(F.col("together") * F.col("total") / (F.col("with_term") * F.col("with_entity"))) / F.log(
         F.col("total") / F.col("with_entity"))
     disclosed = (
-        support.join(spread, "term").join(entities, "entity").join(F.broadcast(total))  # one row
+        support.join(spread, "term").join(frequent, "entity").join(F.broadcast(total))  # one row
         .where("total > with_entity").select("entity", "term", share.alias("share")).where(F.col("share") >= GENERALISE_AT)
     )
     return (
-        around.select("_key", "entity", "term").distinct().join(disclosed, ["entity", "term"])
+        around.select("_key", "entity").distinct().join(disclosed, "entity").join(beside, ["_key", "term"])
         .groupBy("_key", "term").agg(F.max("share").alias("share")).groupBy("_key").agg(
             F.collect_list(F.when(F.col("share") < REMOVE_AT, F.col("term"))).alias("general"),
             F.collect_list(F.when(F.col("share") >= REMOVE_AT, F.col("term"))).alias("removed"))
     )
 
 
+def _evidence() -> Column:
+    """Number of different contexts: by both sides of the entity, or by the sketches of the texts."""
+    sides = F.least(F.countDistinct("left"), F.countDistinct("right"))
+    return F.greatest(sides, *[F.countDistinct(f"sketch{k}") for k in range(SKETCHES)])
+
+
 def _contexts(holding: DataFrame) -> DataFrame:
-    """(entity, _key, left, right, term): each word near an entity, with hashes of the words on either side of it."""
-    each = holding.select("_key", "text", F.explode("_entities").alias("span")).dropDuplicates(["_key", "span"])
+    """(entity, _key, left, right, sketch0...): hashes of the words on either side of each entity, and of its text.
+
+    A sketch is the least hash of all pairs of neighbouring words: texts that
+    share most of their pairs mostly have the same one.
+    """
+    words = F.split(F.lower("text"), _SPACE)
+    pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.xxhash64(a, b))
+    sketches = [F.array_min(F.transform("pairs", lambda h, k=k: F.xxhash64(h, F.lit(k)))).alias(f"sketch{k}") for k in range(SKETCHES)]
+    each = holding.withColumn("pairs", pairs).select("_key", "text", *sketches, F.explode("_entities").alias("span"))
     reach = 40 * CONTEXT_WORDS  # characters that surely hold the words
     before = F.substring("text", F.greatest(F.col("span.start") - reach, F.lit(0)).cast("int") + 1,
                          F.least(F.col("span.start"), F.lit(reach)).cast("int"))
     after = F.substring("text", (F.col("span.end") + 1).cast("int"), F.lit(reach))
     left = F.filter(F.split(F.lower(before), _SPACE), lambda w: w != "")
     right = F.filter(F.split(F.lower(after), _SPACE), lambda w: w != "")
-    left = F.slice(F.reverse(left), 1, CONTEXT_WORDS)
-    right = F.slice(right, 1, CONTEXT_WORDS)
-    terms = F.filter(F.array_distinct(F.concat("l", "r")), lambda w: F.regexp_like(w, F.lit(r"^[^0-9@\\]*\p{L}{2}[^0-9@\\]*$")))
-    return (
-        each.select("_key", F.xxhash64("span.kind", "span.value").alias("entity"), left.alias("l"), right.alias("r"))
-        .select("_key", "entity", F.xxhash64("l").alias("left"), F.xxhash64("r").alias("right"), F.explode(terms).alias("term")).distinct()
-    )
+    return each.select(
+        F.xxhash64("span.kind", "span.value").alias("entity"), "_key",
+        F.xxhash64(F.slice(F.reverse(left), 1, CONTEXT_WORDS)).alias("left"),
+        F.xxhash64(F.slice(right, 1, CONTEXT_WORDS)).alias("right"), *[f"sketch{k}" for k in range(SKETCHES)]).distinct()

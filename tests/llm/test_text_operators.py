@@ -72,6 +72,22 @@ def test_copies_do_not_hide_words_that_give_an_address_away(spark):
     assert len(found) == 100 and all("Zorblax" not in r.safe_text for r in found)
 
 
+def test_words_far_from_an_address_can_give_it_away(spark):
+    """Letters, nicknames and addresses are made up for the test."""
+    rng = random.Random(6)
+    def some(n):
+        return ["".join(rng.choices("abcdefgh", k=3)) for _ in range(n)]
+    rows = [(k, " ".join(["From Zorblax", *some(40), "so please write to me at my usual address x.y@mail.example"])) for k in range(10)]
+    copied = some(80)
+    for k in range(100, 110):  # edited copies of one text are no evidence
+        copied[rng.randrange(80)] = some(1)[0]
+        rows.append((k, " ".join(["From Quibblo", *copied, "a.b@mail.example"])))
+    rows += [(k, " ".join(some(40))) for k in range(200, 500)]
+    found = {r.doc_id: r.safe_text for r in pii.sanitise(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all("Zorblax" not in found[k] and "[EMAIL]" in found[k] for k in range(10))
+    assert all("Quibblo" in found[k] for k in range(100, 110))
+
+
 def test_conversations_come_back_from_their_format(spark):
     """Turns made up for the test, some of which imitate the template's own marks."""
     rng = random.Random(4)
