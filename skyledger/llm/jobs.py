@@ -42,7 +42,7 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every long token of every document with the probability that it is a secret."""
+    """Every long token and assigned credential of every document with the probability that it is a secret."""
     found = stored(secrets.candidates(read_documents(spark, base_dir)), "secret-candidates")
     return secrets.classify(found, secrets.fit(secrets.label_by_form(found)))
 

@@ -1,6 +1,8 @@
-"""Credentials in texts: long tokens, with false positives removed by a random forest.
+"""Credentials in texts: long tokens and assigned values, with false positives removed by a random forest.
 
-Every long token is a candidate finding.  The forest sees how long it is, how
+Every long token is a candidate finding, and so is any value, however short and
+with any signs, that is assigned to a credential word or stands where a URL has
+its password.  The forest sees how long it is, how
 likely its character transitions are in ordinary words, how much of it known word
 pieces cover, whether it is part of a path, and whether the words beside it speak
 of credentials.  It is trained from labelled findings.
@@ -24,6 +26,12 @@ from skyledger.llm.language import default_vocabulary, read_pieces
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{12,}={0,2}")
 FEATURES = ["length", "digits", "capitals", "transitions", "coverage", "in_path", "credential_words", "assigned"]
 CREDENTIAL_WORDS = re.compile(r"(?i)(?:pass(?:word|wd)?|pwd|token|secret|api[_-]?key|access[_-]?key|credential|auth)")
+ASSIGNMENT = re.compile(r"[=:]+>?")
+ASSIGNED_TO = re.compile(CREDENTIAL_WORDS.pattern + r"[\w.-]*[\"'\]]?\s*$")
+VALUE = re.compile(r"""[ \t]*(?:"([^"\r\n]+)"|'([^'\r\n]+)'|["']?(\S+))""")
+URL_USER = re.compile(r"://[^\s/:@]*:$")
+RUN = re.compile(r"\S*")
+CLOSING = re.compile(r"""[\s"',;.)\]}>]*""")
 NEARBY = 40  # characters on each side that count as neighbouring words
 SAMPLE_FINDINGS = 50_000
 
@@ -31,6 +39,28 @@ SAMPLE_FINDINGS = 50_000
 KNOWN_FORMS = r"^(?:AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-[A-Za-z0-9-]{10,}$"
 
 
+def find_candidates(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate of a text, in order."""
+    long = {m.start(): m.end() for m in CANDIDATE.finditer(text)}
+    spans = set(long.items())
+    at = run_end = last_at = 0
+    while sign := ASSIGNMENT.search(text, at):
+        at = sign.end()
+        if at > run_end:  # the end of the run of non-space characters, and its last @
+            run_end = RUN.match(text, at).end()
+            last_at = text.rfind("@", at, run_end)
+        if ASSIGNED_TO.search(text[max(0, sign.start() - NEARBY):sign.start()]) and (value := VALUE.match(text, at)):
+            start, end = value.span(value.lastindex)
+        elif sign.group() == ":" and last_at > at and not text.startswith("//", at):
+            start, end = at, last_at
+        else:
+            continue
+        at = end
+        if start not in long or not CLOSING.fullmatch(text, long[start], max(end, long[start])):
+            spans.add((start, end))
+    return sorted(spans)
+
+
 class CandidateFeatures:
     """Features of candidates.  The character transitions are those of the vocabulary's own pieces."""
 
@@ -54,14 +84,14 @@ class CandidateFeatures:
 
     def of(self, text: str, start: int, end: int) -> tuple[float, ...]:
         value = text[start:end]
-        codes = np.frombuffer(value.lower().encode(), np.uint8)
+        codes = np.minimum(np.frombuffer(value.lower().encode(), np.uint8), 127)
         before, after = text[max(0, start - NEARBY):start], text[end:end + NEARBY]
         return (
             float(len(value)), sum(map(str.isdigit, value)) / len(value), sum(map(str.isupper, value)) / len(value),
-            float(self.transitions[codes[:-1], codes[1:]].mean()), self.coverage(value.lower()),
+            float(self.transitions[codes[:-1], codes[1:]].mean()) if len(codes) > 1 else 0.0, self.coverage(value.lower()),
             float("/" in value or before[-1:] in ("/", ".", "\\")),
-            float(bool(CREDENTIAL_WORDS.search(before) or CREDENTIAL_WORDS.search(after))),
-            float(bool(re.search(r"[=:]\s*[\"']?$", before))))
+            float(bool(CREDENTIAL_WORDS.search(before) or CREDENTIAL_WORDS.search(after) or URL_USER.search(before) and "@" in after[:1])),
+            float(bool(re.search(r"[=:]>?\s*[\"']?$", before))))
 
 
 def candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", vocabulary: str | None = None) -> DataFrame:
@@ -73,8 +103,8 @@ def candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
         features = CandidateFeatures(read_pieces(path))
         for part in parts:
             rows = [
-                (doc, m.start(), m.end(), m.group(), *features.of(text, m.start(), m.end()))
-                for doc, text in zip(part["id"], part["text"]) for m in CANDIDATE.finditer(text)]
+                (doc, start, end, text[start:end], *features.of(text, start, end))
+                for doc, text in zip(part["id"], part["text"]) for start, end in find_candidates(text)]
             yield pd.DataFrame(rows, columns=["id", "start", "end", "value", *FEATURES])
 
     id_type = source.schema["id"].dataType.simpleString()
