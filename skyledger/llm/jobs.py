@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import chat, decontaminate, language, near_duplicates, ngrams, packing, pii, quality, secrets, vector_search
+from skyledger.llm import chat, code_search, decontaminate, language, near_duplicates, ngrams, packing, pii, quality, resampling, secrets
+from skyledger.llm import vector_search, whitening
 from skyledger.llm.shared import fold, read_documents, stored
 from skyledger.sources.tables import table_path
 
@@ -101,3 +102,21 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's tokens in training sequences of 2048, as digests of the pieces."""
     pieces = packing.pack(read_documents(spark, base_dir))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def documents_like_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weight of every document by how much its words resemble the benchmark's, and the ranks of those drawn."""
+    return resampling.resample(read_documents(spark, base_dir), spark.read.parquet(table_path(base_dir, "benchmark")))
+
+
+def neighbours_by_code(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest embeddings found for every twentieth one, among all others."""
+    rows = spark.read.parquet(table_path(base_dir, "embeddings"))
+    return code_search.nearest(rows.select(
+        F.col("vec_id").alias("id"), F.col("embedding").alias("vector"), (F.col("vec_id") % 20 == 0).alias("asked")))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding on the eight strongest components, scaled to variance 1."""
+    rows = whitening.whiten(spark.read.parquet(table_path(base_dir, "embeddings")), "vec_id", "embedding")
+    return rows.withColumnRenamed("id", "vec_id").withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
