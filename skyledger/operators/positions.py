@@ -26,6 +26,9 @@ FEED_FIELDS = [f for f, _ in FEED_TO_STORED]
 STORED_COLUMNS = [s for _, s in FEED_TO_STORED]
 COORDINATE = "decimal(9,6)"
 INT_STORED = ("track", "altitude", "speed", "squawk", "vspeed", "eta")
+_OTHER_TYPES = {"latitude": COORDINATE, "longitude": COORDINATE, "last_update": "timestamp", "onground": "boolean"}
+STORED_SCHEMA = ", ".join(f"{s} {'int' if s in INT_STORED else _OTHER_TYPES.get(s, 'string')}" for s in STORED_COLUMNS)
+ROW_DIGEST = "row_digest"
 TEXT_STORED = ("aircraft_id", "radar_id", "aircraft_type", "registration", "origin",
                "destination", "flight", "callsign", "source_type")
 
@@ -197,6 +200,12 @@ def stored_and_rejected(reports: DataFrame) -> tuple[DataFrame, DataFrame]:
     return stored, rejected
 
 
+def with_digest(stored: DataFrame) -> DataFrame:
+    """Stored rows with ``row_digest``, equal for equal reports only; it tells repeats without reading all columns."""
+    values = F.struct(*[F.unix_seconds(c).alias(c) if c == "last_update" else F.col(c) for c in STORED_COLUMNS])
+    return stored.withColumn(ROW_DIGEST, F.md5(F.to_json(values)))
+
+
 def position_load(reports: DataFrame) -> DataFrame:
     return stored_and_rejected(reports)[0]
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.operators import schedule as S
+
 _TRIM = r"(?U)^\s+|\s+$"
 
 # The rules of a schedule document: (path, kind, max length).  Kinds: "text"
@@ -127,6 +129,11 @@ def status_passes() -> Column:
     return _passes(_status_rules())
 
 
+def stored_flights(timed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The flights rows that are stored: built from timed snapshots and free of rule failures."""
+    return S.flight_rows(timed, extra).where(flight_passes())
+
+
 KEY = ["envelope_id", "item_no", "status_no"]
 
 

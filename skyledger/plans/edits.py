@@ -71,7 +71,11 @@ def reference_usage(spark: SparkSession, root: str) -> DataFrame:
 
     named = F.explode(F.array_distinct(F.array(
         member(D.AIRLINE, "airline_id"), member(D.AIRPORT, "departure_airport_id"), member(D.AIRPORT, "arrival_airport_id"))))
-    counts = read_stored(spark, root, FLIGHTS).select(named.alias("m")).groupBy("m.entity", "m.id").agg(
+    flights = read_stored(spark, root, FLIGHTS)
+    if flights is None:  # the edits have deleted all of them
+        keys = "airline_id bigint, departure_airport_id bigint, arrival_airport_id bigint"
+        flights = spark.createDataFrame([], keys)
+    counts = flights.select(named.alias("m")).groupBy("m.entity", "m.id").agg(
         F.count(F.lit(1)).alias("flights"))
     airlines, airports = (
         read_stored(spark, root, table).select(F.lit(entity).alias("entity"), "id", *D.DIMENSION_COLUMNS)

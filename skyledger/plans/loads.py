@@ -166,7 +166,7 @@ def load_positions(spark: SparkSession, reports: DataFrame, root: str, load_id:
     """Load position reports into flight_trackings by report date; rejects keep their rules."""
     report = LoadReport(load_id)
     stored, rejected = P.stored_and_rejected(reports)
-    stored, s_obs = _observed(stored, TRACKINGS)
+    stored, s_obs = _observed(P.with_digest(stored), TRACKINGS)
     write_load(stored, root, TRACKINGS, load_id, partition_by=["report_date"])
     report.rows[TRACKINGS] = s_obs.get["rows"]
     rejected, r_obs = _observed(rejected, POSITION_REJECTS)
@@ -175,6 +175,14 @@ def load_positions(spark: SparkSession, reports: DataFrame, root: str, load_id:
     return report
 
 
+def stored_positions(spark: SparkSession, root: str) -> DataFrame:
+    """All stored positions with their load; no rows if nothing has been stored yet."""
+    stored = read_stored(spark, root, TRACKINGS)
+    if stored is None:  # a write that is split by date leaves no file for no rows
+        return spark.createDataFrame([], P.STORED_SCHEMA + ", report_date date, load_id string")
+    return stored.select(*P.STORED_COLUMNS, "report_date", "load_id")
+
+
 def append_flight_tables(flights: DataFrame, statuses: DataFrame, root: str, load_id: str) -> dict[str, int]:
     """Write flights, then statuses, under ``load_id``.
 
@@ -193,7 +201,7 @@ def append_flight_tables(flights: DataFrame, statuses: DataFrame, root: str, loa
 
 def append_positions(stored: DataFrame, root: str, load_id: str) -> int:
     """Write stored position rows under ``load_id`` split by report_date, replacing the load whole."""
-    stored, obs = _observed(stored, TRACKINGS)
+    stored, obs = _observed(P.with_digest(stored), TRACKINGS)
     write_load(stored, root, TRACKINGS, load_id, partition_by=["report_date"])
     return obs.get["rows"]
 
@@ -207,6 +215,9 @@ def rows_per_load(spark: SparkSession, root: str, tables: list[str], by: tuple[s
             continue
         parts.append(df.groupBy("load_id", *by).agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(table).alias("table_name"), "load_id", *by, "rows"))
+    if not parts:
+        dates = "".join(f", {c} date" for c in by)
+        return spark.createDataFrame([], f"table_name string, load_id string{dates}, rows bigint")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -234,8 +245,7 @@ def position_load(spark: SparkSession, base_dir: str, root: str | None = None, l
 
     root = _run_root(spark, "position-load", root)
     load_positions(spark, reports(spark, base_dir), root, load_id)
-    stored = read_stored(spark, root, TRACKINGS).where(F.col("load_id") == load_id)
-    return stored.select(*P.STORED_COLUMNS, "report_date")
+    return stored_positions(spark, root).where(F.col("load_id") == load_id).drop("load_id")
 
 
 def load_all_feeds(spark: SparkSession, base_dir: str, root: str | None = None, load_id: str = "all") -> DataFrame:
@@ -295,7 +305,7 @@ def append_flight_tables_scenario(spark: SparkSession, base_dir: str, root: str
 
     root = _run_root(spark, "append-flights", root)
     t = timed(spark, base_dir)
-    flights = S.flight_rows(t)
+    flights = Q.stored_flights(t)
     statuses = _statuses_checked(t).where(F.col("_ok")).select(*S.STATUS_COLUMNS)
     for load_id in ("a", "a", "b"):
         append_flight_tables(flights, statuses, root, load_id)

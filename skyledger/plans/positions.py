@@ -9,6 +9,7 @@ from skyledger.functions.search import UNSET
 
 from skyledger.operators import latest as L
 from skyledger.operators import positions as P
+from skyledger.operators import tracks
 from skyledger.sources import json_lines as J
 from skyledger.sources.tables import POSITION_LINES, POSITION_REPORTS, read_columns, read_table
 
@@ -93,7 +94,6 @@ def position_search(spark: SparkSession, base_dir: str, q: str = "xq-ab 7") -> D
 
 
 
-
 def position_filter(
     spark: SparkSession, base_dir: str, onground=True, origin=UNSET, destination="",
 ) -> DataFrame:
@@ -116,5 +116,5 @@ def corrupt_record_quarantine_load(spark: SparkSession, base_dir: str, root: str
     return spark.read.parquet(side).select("line_id", "file_name", "line_no", "line")
 
 
-def position_gaps(spark: SparkSession, base_dir: str, min_gap_minutes: int = L.DEFAULT_GAP_MINUTES) -> DataFrame:
-    return L.position_gaps(stored_positions(spark, base_dir), min_gap_minutes)
+def position_gaps(spark: SparkSession, base_dir: str, min_gap_minutes: int = tracks.TRACK_GAP_MINUTES) -> DataFrame:
+    return tracks.position_gaps(stored_positions(spark, base_dir), min_gap_minutes)

@@ -12,6 +12,7 @@ from skyledger.functions.search import UNSET
 from skyledger.operators import changes as C
 from skyledger.operators import dimensions as D
 from skyledger.operators import listings as LS
+from skyledger.operators import quality as Q
 from skyledger.operators import schedule as S
 from skyledger.operators.latest import latest_status_per_flight as latest_status
 from skyledger.plans import positions as position_jobs
@@ -97,11 +98,15 @@ def flight_listing(spark: SparkSession, base_dir: str) -> DataFrame:
 def status_rows_with_flight(spark: SparkSession, base_dir: str) -> DataFrame:
     """status_facts rows carrying their flight's number, codes and delays.
 
-    A status row is a flights row whose update time parses, so both come from
-    one pass over the snapshots, without a join.
+    Status and flights rows are made from the same snapshots, so one pass
+    gives both, without a join.  Where the flights row breaks a rule and isn't
+    stored, the status has no flight: those columns are null.
     """
-    rows = schedule_jobs.flights(spark, base_dir, ("status_state", "updated_at"))
-    return rows.where(F.col("updated_at").isNotNull()).withColumnRenamed("status_state", "state")
+    rows = schedule_jobs.built_flights(spark, base_dir, ("status_state", "updated_at")).where(F.col("updated_at").isNotNull())
+    own = [*S.SNAPSHOT_KEY, "updated_at"]
+    has_flight = Q.flight_passes()
+    return rows.select(*own, F.col("status_state").alias("state"), *[
+        F.when(has_flight, F.col(c)).alias(c) for c in rows.columns if c not in (*own, "status_state")])
 
 
 def status_listing_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -211,7 +216,7 @@ def override_delays(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def apply_status_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     timed = schedule_jobs.timed(spark, base_dir)
-    targets = latest_status(S.flight_rows(timed, ("sequenceNumber", "received_at", "updated_at", "status_state")))
+    targets = latest_status(Q.stored_flights(timed, ("sequenceNumber", "received_at", "updated_at", "status_state")))
     return C.apply_status_updates(S.status_rows(timed), targets, read_table(spark, base_dir, STATUS_UPDATES))
 
 

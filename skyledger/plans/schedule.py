@@ -34,7 +34,7 @@ def built_flights(spark: SparkSession, base_dir: str, extra: tuple[str, ...] = (
 
 def flights(spark: SparkSession, base_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """The flights rows that a schedule load stores, without writing them."""
-    return built_flights(spark, base_dir, extra).where(Q.flight_passes())
+    return Q.stored_flights(timed(spark, base_dir), extra)
 
 
 def statuses(spark: SparkSession, base_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
