@@ -7,7 +7,7 @@ the same report may arrive more than once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.ranking import with_global_position
@@ -206,6 +206,11 @@ def with_digest(stored: DataFrame) -> DataFrame:
     return stored.withColumn(ROW_DIGEST, F.md5(F.to_json(values)))
 
 
+def by_date(stored: DataFrame) -> DataFrame:
+    """Rows brought together by report date, so that a write split by date makes few files; a large date keeps several tasks."""
+    return stored.hint("rebalance", "report_date")
+
+
 def position_load(reports: DataFrame) -> DataFrame:
     return stored_and_rejected(reports)[0]
 
@@ -215,10 +220,16 @@ def position_slice(reports: DataFrame, start: int = 1000, end: int = 2000) -> Da
 
     Rows are ordered by receipt time, file and all feed fields, nulls first;
     rows tied in every one of those are identical, so the tie order does not
-    matter.  One range-partitioned numbering serves both limits.
+    matter.  Rows are counted by time of receipt first; only those up to the time that
+    holds row ``end`` are put in order, by one range-partitioned numbering
+    that serves both limits.
     """
     order = [F.col(c).asc_nulls_first() for c in ["received_at", "source_file", *FEED_FIELDS]]
-    numbered = with_global_position(reports.select("received_at", "source_file", *FEED_FIELDS), order, "_pos")
+    earliest = reports.groupBy("received_at").agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("received_at").asc_nulls_first()).limit(end)
+    before = F.sum("n").over(Window.orderBy(F.col("received_at").asc_nulls_first())) - F.col("n")
+    last = earliest.select("received_at", before.alias("before")).where(F.col("before") < end).agg(F.max("received_at").alias("_last"))
+    early = reports.join(F.broadcast(last), F.col("received_at").isNull() | (F.col("received_at") <= F.col("_last")))  # one row
+    numbered = with_global_position(early.select("received_at", "source_file", *FEED_FIELDS), order, "_pos")
     head = numbered.where(F.col("_pos") <= end)
     return head.select(*FEED_FIELDS).subtract(head.where(F.col("_pos") <= start).select(*FEED_FIELDS))
 

@@ -20,6 +20,7 @@ from skyledger.functions import delays as D
 from skyledger.functions import times as T
 
 SNAPSHOT_KEY = ["envelope_id", "item_no", "status_no"]
+UNREADABLE = ":unreadable"  # ends the reason for rejecting a snapshot without scheduled times
 SCHEDULED = "Scheduled"  # the only flight type that is loaded; exact text
 
 # The 26 fields of a flattened snapshot: output name and path inside the
@@ -70,6 +71,16 @@ FACT_FIELDS = [
 ]
 
 
+# Delay reports by label need neither gate times nor the status itself.
+LABEL_REPORT_FIELDS = [
+    f for f in FACT_FIELDS
+    if f[0] not in {
+        "sequenceNumber", "status_state", "status_updated_at", "departure_estimated_outGate", "departure_actual_outGate",
+        "arrival_estimated_inGate", "arrival_actual_inGate",
+    }
+]
+
+
 def feed_read_paths(fields: list[tuple[str, str]] = SNAPSHOT_FIELDS) -> list[str]:
     """Leaf paths of the schedule feed that the given snapshot fields read."""
     paths = ["envelope_id", "received_at"]
@@ -201,14 +212,17 @@ def status_timestamps(feed: DataFrame) -> DataFrame:
     return snapshots(feed).select(*SNAPSHOT_KEY, T.status_update_instant("status_updated_at").alias("updated_at"))
 
 
-def timed_scheduled_snapshots(feed: DataFrame) -> DataFrame:
+def timed_scheduled_snapshots(feed: DataFrame, fields: list[tuple[str, str]] = FACT_FIELDS) -> DataFrame:
     """Scheduled snapshots with every parsed time, signed delay minutes and flags.
 
+    ``fields`` are those that ``feed`` was read with; what comes from others is null.
+
     Carries ``received_at`` and ``sequenceNumber`` for the reductions and
     edits that need them.  ``accepted`` marks snapshots whose scheduled
     departure and arrival both parse; the others are the rejects.
     """
-    t = with_times(snapshots(feed, scheduled_only=True, keep_received_at=True, fields=FACT_FIELDS))
+    read = snapshots(feed, scheduled_only=True, keep_received_at=True, fields=fields)
+    t = with_times(read.withColumns({name: F.lit(None).cast("string") for name, _ in FACT_FIELDS if name not in read.columns}))
     dep_min = D.minutes_between("departure_actual_out_gate", "departure_estimated_out_gate")
     arr_min = D.minutes_between("arrival_actual_in_gate", "arrival_estimated_in_gate")
     return t.select(
@@ -224,9 +238,9 @@ def reject_reason() -> Column:
     dep_bad = F.col("scheduled_departure").isNull()
     arr_bad = F.col("scheduled_arrival").isNull()
     return (
-        F.when(dep_bad & arr_bad, F.lit("scheduled_departure,scheduled_arrival:unreadable"))
-        .when(dep_bad, F.lit("scheduled_departure:unreadable"))
-        .when(arr_bad, F.lit("scheduled_arrival:unreadable"))
+        F.when(dep_bad & arr_bad, F.lit("scheduled_departure,scheduled_arrival" + UNREADABLE))
+        .when(dep_bad, F.lit("scheduled_departure" + UNREADABLE))
+        .when(arr_bad, F.lit("scheduled_arrival" + UNREADABLE))
     )
 
 

@@ -21,6 +21,7 @@ from skyledger.operators import quality as Q
 from skyledger.operators import schedule as S
 from skyledger.operators.ranking import with_global_position
 from skyledger.sources.store import load_path, path_exists, read_stored, write_load
+from skyledger.sources.tables import SCHEDULE_FEED, read_columns
 
 FLIGHTS, STATUSES, AIRLINES, AIRPORTS, TRACKINGS = (
     "flights", "flight_statuses", "airlines", "airports", "flight_trackings",
@@ -166,7 +167,7 @@ def load_positions(spark: SparkSession, reports: DataFrame, root: str, load_id:
     """Load position reports into flight_trackings by report date; rejects keep their rules."""
     report = LoadReport(load_id)
     stored, rejected = P.stored_and_rejected(reports)
-    stored, s_obs = _observed(P.with_digest(stored), TRACKINGS)
+    stored, s_obs = _observed(P.by_date(P.with_digest(stored)), TRACKINGS)
     write_load(stored, root, TRACKINGS, load_id, partition_by=["report_date"])
     report.rows[TRACKINGS] = s_obs.get["rows"]
     rejected, r_obs = _observed(rejected, POSITION_REJECTS)
@@ -201,7 +202,7 @@ def append_flight_tables(flights: DataFrame, statuses: DataFrame, root: str, loa
 
 def append_positions(stored: DataFrame, root: str, load_id: str) -> int:
     """Write stored position rows under ``load_id`` split by report_date, replacing the load whole."""
-    stored, obs = _observed(P.with_digest(stored), TRACKINGS)
+    stored, obs = _observed(P.by_date(P.with_digest(stored)), TRACKINGS)
     write_load(stored, root, TRACKINGS, load_id, partition_by=["report_date"])
     return obs.get["rows"]
 
@@ -271,26 +272,21 @@ def load_row_counts(spark: SparkSession, base_dir: str, root: str | None = None,
 
     root = _run_root(spark, "load-counts", root)
     feed = read_feed(spark, base_dir)
-    snapshots, snap_obs = _observed(S.statuses(S.items(feed)), "snapshots")
-    sched_obs = Observation("scheduled")
-    snapshots.select(F.lit(1)).write.format("noop").mode("overwrite").save()
-    scheduled = S.timed_scheduled_snapshots(feed).observe(
-        sched_obs, F.count_if(~F.col("accepted")).alias("rejected"))
-    scheduled.select(F.lit(1)).write.format("noop").mode("overwrite").save()
+    details = F.aggregate("data", F.lit(0).cast("bigint"), lambda n, item: n + F.greatest(F.size(item["statusDetails"]), F.lit(0)))
+    snapshots = read_columns(spark, base_dir, SCHEDULE_FEED, ["data.statusDetails.state"]).where("data is not null").agg(F.sum(details)).first()[0]
     sched = load_schedule(spark, feed, root, load_id)
+    unreadable = read_stored(spark, root, SCHEDULE_REJECTS).where((F.col("load_id") == load_id) & F.endswith("reason", F.lit(S.UNREADABLE)))
 
     raw = reports(spark, base_dir)
-    raw, read_obs = _observed(raw, "positions_read")
     pos = load_positions(spark, raw, root, load_id)
     rejected = read_stored(spark, root, POSITION_REJECTS).where(F.col("load_id") == load_id)
-    distinct_rejected = P.normalize_positions(rejected).distinct().count()
     rows = [
-        ("positions_read", int(read_obs.get["rows"])),
+        ("positions_read", raw.count()),
         ("positions_stored", int(pos.rows[TRACKINGS])),
-        ("positions_rejected", int(distinct_rejected)),
-        ("snapshots_read", int(snap_obs.get["rows"])),
+        ("positions_rejected", P.normalize_positions(rejected).distinct().count()),
+        ("snapshots_read", int(snapshots or 0)),
         ("flights_written", int(sched.rows[FLIGHTS])),
-        ("flights_rejected", int(sched_obs.get["rejected"])),
+        ("flights_rejected", unreadable.count()),
         ("statuses_written", int(sched.rows[STATUSES])),
     ]
     return spark.createDataFrame(rows, "metric string, value bigint")

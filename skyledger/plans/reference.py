@@ -128,9 +128,9 @@ def entity_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def listing_page(spark: SparkSession, base_dir: str, page: int = 1, size: int = 100) -> DataFrame:
-    return LS.listing_page(flight_listing_rows(spark, base_dir), page, size).select(
-        "position", *S.SNAPSHOT_KEY, "flight_number", "airline", "departure_time"
-    )
+    shown = LS.listing_page(schedule_jobs.flights(spark, base_dir), page, size)
+    return LS.with_dimension_columns(shown, dimensions(spark, base_dir)[0]).select(
+        "position", *S.SNAPSHOT_KEY, "flight_number", "airline", LS.formatted("estimated_departure_time").alias("departure_time"))
 
 
 def flight_rows_with_airline(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -186,20 +186,24 @@ def status_filter(spark: SparkSession, base_dir: str, state="Landed", airline_na
 
 def facet_values(spark: SparkSession, base_dir: str) -> DataFrame:
     al, ap = dimensions(spark, base_dir)
-    fl = LS.with_dimension_columns(schedule_jobs.flights(spark, base_dir), al)
-    st = LS.with_dimension_columns(status_rows_with_flight(spark, base_dir), al)
+    built = schedule_jobs.built_flights(spark, base_dir, ("status_state", "updated_at")).withColumn("stored", Q.flight_passes())
+    code = F.when(F.col("stored"), F.col("carrier_iata"))  # a status whose flight isn't stored has no airline
+    snapshots = LS.with_dimension_columns(built.withColumn("carrier_iata", code), al)
     tr = position_jobs.stored_positions(spark, base_dir)
     parts = [
-        LS.facet_counts("airlines", al, {"name": F.col("name")}),
-        LS.facet_counts("airports", ap, {"name": F.col("name")}),
-        LS.facet_counts("flights", fl, {
-            "airline_name": F.col("airline_name"), "departure_airport": F.col("departure_iata"),
-            "arrival_airport": F.col("arrival_iata"), "flight_type": F.col("flight_type"),
+        LS.facet_counts(al, {"airlines": (F.lit(True), {"name": F.col("name")})}),
+        LS.facet_counts(ap, {"airports": (F.lit(True), {"name": F.col("name")})}),
+        LS.facet_counts(snapshots, {
+            "flights": (F.col("stored"), {
+                "airline_name": F.col("airline_name"), "departure_airport": F.col("departure_iata"),
+                "arrival_airport": F.col("arrival_iata"), "flight_type": F.col("flight_type"),
+            }),
+            "flight_statuses": (F.col("updated_at").isNotNull(), {
+                "state": F.col("status_state"), "airline_name": F.col("airline_name")}),
         }),
-        LS.facet_counts("flight_statuses", st, {"state": F.col("state"), "airline_name": F.col("airline_name")}),
-        LS.facet_counts("flight_trackings", tr, {
+        LS.facet_counts(tr, {"flight_trackings": (F.lit(True), {
             "onground": F.col("onground"), "origin": F.col("origin"), "destination": F.col("destination"),
-        }),
+        })}),
     ]
     out = parts[0]
     for p in parts[1:]:

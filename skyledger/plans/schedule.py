@@ -23,8 +23,8 @@ def read_feed(spark: SparkSession, base_dir: str, fields=S.FACT_FIELDS) -> DataF
     return read_columns(spark, base_dir, SCHEDULE_FEED, S.feed_read_paths(fields))
 
 
-def timed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.timed_scheduled_snapshots(read_feed(spark, base_dir))
+def timed(spark: SparkSession, base_dir: str, fields=S.FACT_FIELDS) -> DataFrame:
+    return S.timed_scheduled_snapshots(read_feed(spark, base_dir, fields), fields)
 
 
 def built_flights(spark: SparkSession, base_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -32,9 +32,14 @@ def built_flights(spark: SparkSession, base_dir: str, extra: tuple[str, ...] = (
     return S.flight_rows(timed(spark, base_dir), extra)
 
 
-def flights(spark: SparkSession, base_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """The flights rows that a schedule load stores, without writing them."""
-    return Q.stored_flights(timed(spark, base_dir), extra)
+def flights(spark: SparkSession, base_dir: str, extra: tuple[str, ...] = (), fields=S.FACT_FIELDS) -> DataFrame:
+    """The flights rows that a schedule load stores, without writing them; only ``fields`` of the feed are read."""
+    return Q.stored_flights(timed(spark, base_dir, fields), extra)
+
+
+def labelled_flights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """flights rows for reports that count delay labels, with no other delays or actual times."""
+    return flights(spark, base_dir, fields=S.LABEL_REPORT_FIELDS)
 
 
 def statuses(spark: SparkSession, base_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -141,7 +146,7 @@ def status_facts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def delayed_flight_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.delayed_flight_totals(flights(spark, base_dir))
+    return R.delayed_flight_totals(labelled_flights(spark, base_dir))
 
 
 def delay_totals_by_basis(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -149,15 +154,15 @@ def delay_totals_by_basis(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def delay_totals_by_airline(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.delay_totals_by_airline(flights(spark, base_dir))
+    return R.delay_totals_by_airline(labelled_flights(spark, base_dir))
 
 
 def delay_totals_by_airport(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.delay_totals_by_airport(flights(spark, base_dir))
+    return R.delay_totals_by_airport(labelled_flights(spark, base_dir))
 
 
 def daily_delay_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.daily_delay_counts(flights(spark, base_dir))
+    return R.daily_delay_counts(labelled_flights(spark, base_dir))
 
 
 def approx_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -168,7 +173,7 @@ def delay_report_json(spark: SparkSession, base_dir: str, report_time: _dt.datet
     """The delay totals as a JSON document, or the error document if they fail."""
     when = report_time or _dt.datetime.now(_dt.timezone.utc)
     try:
-        totals = R.delayed_flight_totals(flights(spark, base_dir))
+        totals = R.delayed_flight_totals(labelled_flights(spark, base_dir))
         row = totals.first()  # one row of two counts
         return spark.createDataFrame([row], totals.schema).transform(lambda t: R.delay_report_json(t, when))
     except Exception as exc:  # the document reports any failure to compute the counts
@@ -202,7 +207,7 @@ def on_time_performance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_delay_counts_by_airline(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.daily_delay_counts_by_airline(flights(spark, base_dir))
+    return R.daily_delay_counts_by_airline(labelled_flights(spark, base_dir))
 
 
 def status_transition_counts(spark: SparkSession, base_dir: str) -> DataFrame:
