@@ -31,8 +31,7 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def quality_model(spark: SparkSession, base_dir: str) -> quality.QualityModel:
     """Fitted on the labelled documents, without a held-out fifth."""
     labels = spark.read.parquet(table_path(base_dir, "labels")).select("doc_id", "quality")
-    docs = read_documents(spark, base_dir).select("doc_id", "text")
-    return quality.fit(docs.where(fold("doc_id", 5) != 0).join(labels, "doc_id"), "text", "quality")
+    return quality.fit(read_documents(spark, base_dir), labels.where(fold("doc_id", 5) != 0))
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,10 +41,14 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= ACCEPT_AT).cast("int").alias("predicted"))
 
 
-def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every long token and assigned credential of every document with the probability that it is a secret."""
+def secret_findings(spark: SparkSession, base_dir: str, reviewed: DataFrame | None = None) -> DataFrame:
+    """Every long token and assigned credential of every document with the probability that it is a secret.
+
+    ``reviewed`` findings (doc_id, start, end, label) are learned from; without them, what is known of the values is.
+    """
     found = stored(secrets.candidates(read_documents(spark, base_dir)), "secret-candidates")
-    return secrets.classify(found, secrets.fit(secrets.label_by_form(found)))
+    labelled = secrets.label_by_evidence(found) if reviewed is None else found.join(reviewed, ["doc_id", "start", "end"])
+    return secrets.classify(found, secrets.fit(labelled))
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:

@@ -9,13 +9,16 @@ by deleted interpolation: expectation-maximisation over training tokens, each
 scored with itself taken out of the counts.
 
 Counts do not fit in one place, and neither does a row per token pass through a
-shuffle cheaply.  So documents are handled in chunks.  A chunk sends each of its
-distinct n-grams once, with its own count, to the place that adds them up, and
-gets back only the totals that differ from its own.
+shuffle cheaply.  So documents are handled in chunks, which are numbered and stored
+once.  A chunk sends each of its distinct n-grams once, with its own count, to the
+place that adds them up, and gets back only the totals that differ from its own.
+Texts and totals meet once; what is kept of that are the counts of each token, and
+learning the weights and scoring are plain scans of those.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from functools import partial
 
@@ -44,48 +47,61 @@ def score_texts(docs: DataFrame, training: str, id_column: str = "doc_id", text_
     ``training`` names a boolean column: the rows to learn from.  ``base_score`` is
     the smoothed unigram score, ``score`` that of the interpolated model, both as
     log10 of the probability of the whole text.  A null text counts as empty and
-    consists of the end token.  ``docs`` has to be a stored table (or a narrow
-    selection of one), so that both passes over it see the same chunks.
+    consists of the end token.  Equal rows get equal scores, null ids included.
     """
     source = docs.select(
         F.col(id_column).alias("id"), F.col(text_column).alias("text"),
         F.coalesce(F.col(training), F.lit(False)).alias("train"))
     id_type = source.schema["id"].dataType.simpleString()
-    parts = source.mapInArrow(_local_counts, "place int, size int, chunk bigint, hashes binary, counts binary")
+    chunks = stored(source.mapInArrow(_name_chunks, f"chunk bigint, id {id_type}, text string, train boolean"), "ngram-chunks")
+    parts = chunks.drop("id").mapInArrow(_local_counts, "place int, size int, chunk bigint, hashes binary, counts binary")
     totals = stored(
         parts.groupBy("place", "size").applyInArrow(
             _add_up, "chunk bigint, size int, place int, hashes binary, counts binary, tokens bigint, types bigint"),
         "ngram-totals")
     tokens, types = totals.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("types"), F.lit(0))).first()
     counted = totals.where("chunk is not null").drop("tokens", "types")
-    chunks = source.mapInArrow(_name_chunks, f"chunk bigint, id {id_type}, text string, train boolean")
-
+    seen = stored(
+        chunks.groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInArrow(
+            _token_counts, f"id {id_type}, train boolean, ends bigint, own binary, pair binary"), "ngram-tokens")
     histogram = (
-        chunks.drop("id").groupBy("chunk").cogroup(counted.groupBy("chunk"))
-        .applyInArrow(partial(_held_out, tokens), "context int, bigram int, unigram int, n double")
+        seen.where("train").select("ends", "own", "pair")
+        .mapInArrow(partial(_held_out, tokens), "context int, bigram int, unigram int, n double")
         .groupBy("context", "bigram", "unigram").agg(F.sum("n").alias("n")).toPandas()  # bounded by the grid
     )
     weights = mixture_weights(histogram, types)
-    return chunks.groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInArrow(
+    return seen.select("id", "ends", "own", "pair").mapInArrow(
         partial(_score, tokens, types, weights),
         f"id {id_type}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
     ).withColumnRenamed("id", id_column)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Numbered chunks of bounded size."""
-    number = TaskContext.get().partitionId() << 24
+def _name_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the texts by chunks of bounded size."""
+    number, size = TaskContext.get().partitionId() << 24, 0
     for batch in batches:
         for part in by_size(batch, "text", CHUNK_BYTES):
-            yield number, part
-            number += 1
+            if size and size + part.column("text").nbytes > CHUNK_BYTES:
+                number, size = number + 1, 0
+            size += part.column("text").nbytes
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(part), number)), *part.columns], names=["chunk", "id", "text", "train"])
 
 
-def _name_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for number, part in _chunks(batches):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(part), number)), *(part.column(c) for c in ("id", "text", "train"))],
-            names=["chunk", "id", "text", "train"])
+def _whole_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """Rows of one chunk together.  A chunk that two tasks read comes in two parts, whose counts are added up like any."""
+    number, parts = None, []
+    for batch in batches:
+        chunks = batch.column("chunk").to_numpy()
+        cuts = np.flatnonzero(np.diff(chunks, prepend=chunks[:1] - 1, append=chunks[-1:] + 1))
+        for low, high in itertools.pairwise(cuts.tolist()):
+            if parts and chunks[low] != number:
+                yield number, pa.Table.from_batches(parts)
+                parts = []
+            number = int(chunks[low])
+            parts.append(batch.slice(low, high - low))
+    if parts:
+        yield number, pa.Table.from_batches(parts)
 
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -104,9 +120,9 @@ def _distinct(column: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _local_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for number, part in _chunks(batches):
-        tokens, bigrams, first = token_hashes(part.column("text"))
-        learn = np.repeat(part.column("train").to_numpy(zero_copy_only=False).astype(bool), np.diff(first))
+    for number, part in _whole_chunks(batches):
+        tokens, bigrams, first = token_hashes(part.column("text").combine_chunks())
+        learn = np.repeat(part.column("train").to_numpy().astype(bool), np.diff(first))
         rows = []
         for size, column in ((1, tokens), (2, bigrams)):
             hashes, _, counts = _distinct(column, learn)
@@ -162,48 +178,60 @@ def _add_up(key: tuple, table: pa.Table) -> pa.Table:
         ("counts", pa.binary()), ("tokens", pa.int64()), ("types", pa.int64())]))
 
 
-def _counted(docs: pa.Table, totals: pa.Table) -> tuple[np.ndarray, ...]:
-    """For each token of a chunk: counts of itself, of the token before and of both; learn flags; text starts."""
-    docs = docs.combine_chunks()
+def _token_counts(key: tuple, docs: pa.Table, totals: pa.Table) -> pa.Table:
+    """For each text of a chunk, how often each of its tokens and bigrams occurs in all texts to learn from."""
+    schema = pa.schema([
+        ("id", docs.schema.field("id").type), ("train", pa.bool_()), ("ends", pa.int64()), ("own", pa.binary()), ("pair", pa.binary())])
+    if not docs.num_rows:
+        return schema.empty_table()
     texts = docs.column("text").combine_chunks()
-    texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
-    tokens, bigrams, first = token_hashes(texts)
+    tokens, bigrams, first = token_hashes(texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts)
     learn = np.repeat(docs.column("train").to_numpy().astype(bool), np.diff(first))
-    found = []
     rows = totals.select(["size", "hashes", "counts"]).to_pylist()
+    found = []
     for size, column in ((1, tokens), (2, bigrams)):
         hashes, at, counts = _distinct(column, learn)
         counts = counts.astype(np.int64)
         for row in rows:
             if row["size"] == size:
                 counts[np.searchsorted(hashes, _unpacked_hashes(row["hashes"]))] = _unpacked(row["counts"])
-        found.append((counts[at], counts[hashes.searchsorted(END)] if size == 1 else 0))
-    (own, ends), (pair, _) = found
-    before = np.concatenate([[ends], own[:-1]]).astype(np.int64)
-    return own, before, pair, learn, first
+        if size == 1:
+            ends = int(counts[hashes.searchsorted(END)])
+        found.append([_packed(part) for part in np.split(counts[at], first[1:-1])])
+    return pa.table([docs.column("id"), docs.column("train"), pa.array([ends] * len(docs), pa.int64()),
+                     *(pa.array(x, pa.binary()) for x in found)], schema=schema)
+
+
+def _counts(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """For each token of some texts: counts of itself, of the token before and of both; and where each text begins."""
+    own, pair = ([_unpacked(x).astype(np.int64) for x in batch.column(c).to_pylist()] for c in ("own", "pair"))
+    first = np.cumsum([0, *map(len, own)])
+    own, pair = np.concatenate(own), np.concatenate(pair)
+    before = np.concatenate([[0], own[:-1]])
+    before[first[:-1]] = batch.column("ends").to_numpy()
+    return own, before, pair, first
 
 
 def _context(before: np.ndarray) -> np.ndarray:
     return np.minimum(np.frexp(before.astype(float))[1], CONTEXT_BUCKETS - 1)
 
 
-def _held_out(tokens: int, key: tuple, docs: pa.Table, totals: pa.Table) -> pa.Table:
+def _held_out(tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Histogram of the estimates for training tokens, each token taken out of the counts."""
-    names = ["context", "bigram", "unigram", "n"]
-    if not docs.num_rows:
-        return pa.table({n: pa.array([], pa.float64() if n == "n" else pa.int32()) for n in names})
-    own, before, pair, learn, _ = _counted(docs, totals)
-    own, before, pair = own[learn] - 1, before[learn] - 1, pair[learn] - 1
-
     def grid(top: np.ndarray, bottom: np.ndarray | float) -> np.ndarray:
         with np.errstate(divide="ignore", invalid="ignore"):
             return np.where(top > 0, np.round(-STEPS * np.log2(top / np.maximum(bottom, 1))), -1).astype(np.int64)
 
-    cell = (_context(before).astype(np.int64) << 40) | (grid(pair, before) + 1 << 20) | (grid(own, tokens - 1) + 1)
-    cells, n = np.unique(cell, return_counts=True)
-    return pa.table({
-        "context": pa.array(cells >> 40, pa.int32()), "bigram": pa.array((cells >> 20 & 0xFFFFF) - 1, pa.int32()),
-        "unigram": pa.array((cells & 0xFFFFF) - 1, pa.int32()), "n": pa.array(n, pa.float64())})
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        own, before, pair, _ = _counts(batch)
+        own, before, pair = own - 1, before - 1, pair - 1
+        cell = (_context(before).astype(np.int64) << 40) | (grid(pair, before) + 1 << 20) | (grid(own, tokens - 1) + 1)
+        cells, n = np.unique(cell, return_counts=True)
+        yield pa.record_batch({
+            "context": pa.array(cells >> 40, pa.int32()), "bigram": pa.array((cells >> 20 & 0xFFFFF) - 1, pa.int32()),
+            "unigram": pa.array((cells & 0xFFFFF) - 1, pa.int32()), "n": pa.array(n, pa.float64())})
 
 
 def mixture_weights(histogram: pd.DataFrame, types: int, rounds: int = 60) -> np.ndarray:
@@ -227,17 +255,17 @@ def mixture_weights(histogram: pd.DataFrame, types: int, rounds: int = 60) -> np
     return weights
 
 
-def _score(tokens: int, types: int, weights: np.ndarray, key: tuple, docs: pa.Table, totals: pa.Table) -> pa.Table:
-    if not docs.num_rows:
-        return pa.table({"id": docs.column("id"), **{n: pa.array([], t) for n, t in (
-            ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()),
-            ("base_score", pa.float64()), ("score", pa.float64()))}})
-    own, before, pair, _, first = _counted(docs, totals)
-    base = np.log10((own + SMOOTHING) / (tokens + SMOOTHING * (types + 1)))
-    mix_of = weights[_context(before)]
-    chance = mix_of[:, 0] * pair / np.maximum(before, 1) + mix_of[:, 1] * own / max(tokens, 1) + mix_of[:, 2] / (types + 1)
-    begin = first[:-1]  # every text has its end token, so no text is empty here
-    return pa.table({
-        "id": docs.column("id"), "n_tokens": np.diff(first), "n_known": np.add.reduceat((own > 0).astype(np.int64), begin),
-        "train_tokens": np.full(len(begin), tokens), "base_score": np.add.reduceat(base, begin),
-        "score": np.add.reduceat(np.log10(chance), begin)})
+def _score(tokens: int, types: int, weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        own, before, pair, first = _counts(batch)
+        base = np.log10((own + SMOOTHING) / (tokens + SMOOTHING * (types + 1)))
+        mix_of = weights[_context(before)]
+        chance = mix_of[:, 0] * pair / np.maximum(before, 1) + mix_of[:, 1] * own / max(tokens, 1) + mix_of[:, 2] / (types + 1)
+        begin = first[:-1]  # every text has its end token, so no text is empty here
+        yield pa.record_batch([
+            batch.column("id"), pa.array(np.diff(first)), pa.array(np.add.reduceat((own > 0).astype(np.int64), begin)),
+            pa.array(np.full(len(begin), tokens), pa.int64()), pa.array(np.add.reduceat(base, begin)),
+            pa.array(np.add.reduceat(np.log10(chance), begin))],
+            names=["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])

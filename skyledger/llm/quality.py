@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DICTIONARY_BYTES = 112_640
-SAMPLE_CHARS = 6_000_000  # of each label, half for its dictionary and half for the calibration
+SAMPLE_TEXTS = 2500  # of each label, half for its dictionary and half for the calibration
+LONGEST_SAMPLE = 50_000  # characters; longer texts are scored whole but not learned from
 LEVEL = 3
 
 
@@ -61,20 +62,26 @@ def _terms(features: np.ndarray) -> np.ndarray:
     return np.stack([np.ones_like(d), d, s, d * d, s * s, d * s], axis=1)
 
 
-def fit(labelled: DataFrame, text_column: str, label_column: str, sample_chars: int = SAMPLE_CHARS) -> QualityModel:
-    """Train on rows labelled 1 (good) or 0 (bad); other labels and null texts are left out.
+def fit(
+    docs: DataFrame, labels: DataFrame, label_column: str = "quality", text_column: str = "text", id_column: str = "doc_id",
+    sample_texts: int = SAMPLE_TEXTS,
+) -> QualityModel:
+    """Train on documents that ``labels`` marks 1 (good) or 0 (bad); other labels and null texts are left out.
 
-    Whole texts are drawn by a hash, up to about ``sample_chars`` characters of
-    each label, so what reaches the driver has a fixed bound at any input size.
-    With one label missing every text gets the other's share as its score.
+    About ``sample_texts`` documents of each label are drawn by a hash of their id.
+    The drawn ids are few at any input size, so they are sent to the
+    documents, and those are read once without a shuffle.  With one label
+    missing every text gets the other's share as its score.
     """
-    rows = labelled.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label")).where(
-        "text is not null and label in (0, 1)")
-    totals = {r["label"]: r["chars"] for r in rows.groupBy("label").agg(F.sum(F.length("text")).alias("chars")).collect()}
-    draw = F.pmod(F.xxhash64("text", F.lit(11)), F.lit(1_000_000)) / 1_000_000.0
-    share = F.create_map(*[F.lit(x) for k in (0, 1) for x in (k, sample_chars / max(totals.get(k, 0), sample_chars))])
-    sample = rows.where(draw < share[F.col("label")]).select(
-        "text", "label", (F.pmod(F.xxhash64("text", F.lit(12)), F.lit(2)) == 0).alias("calibrate")).collect()
+    known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).where(
+        "id is not null and label in (0, 1)")
+    sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    draw = F.pmod(F.xxhash64("id", F.lit(11)), F.lit(1_000_000)) / 1_000_000.0
+    share = F.create_map(*[F.lit(x) for k in (0, 1) for x in (k, sample_texts / max(sizes.get(k, 0), sample_texts))])
+    drawn = known.where(draw < share[F.col("label")]).dropDuplicates(["id"])
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    sample = texts.join(F.broadcast(drawn), "id").where(F.length("text") <= LONGEST_SAMPLE).dropDuplicates(["id"]).select(
+        "text", "label", (F.pmod(F.xxhash64("id", F.lit(12)), F.lit(2)) == 0).alias("calibrate")).orderBy("id").collect()
     texts = {k: [r["text"] for r in sample if r["label"] == k and not r["calibrate"]] for k in (0, 1)}
     good, bad = _dictionary(texts[1]), _dictionary(texts[0])
     held = [r for r in sample if r["calibrate"]] or sample

@@ -11,6 +11,7 @@ of credentials.  It is trained from labelled findings.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +36,9 @@ CLOSING = re.compile(r"""[\s"',;.)\]}>]*""")
 NEARBY = 40  # characters on each side that count as neighbouring words
 SAMPLE_FINDINGS = 50_000
 
-# Forms of credentials that their issuers document; enough to label first findings.
+LEAST_PLACES = 3  # different surroundings that show a value to be no secret
+
+# Forms of credentials that their issuers document.
 KNOWN_FORMS = r"^(?:AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-[A-Za-z0-9-]{10,}$"
 
 
@@ -94,8 +97,15 @@ class CandidateFeatures:
             float(bool(re.search(r"[=:]>?\s*[\"']?$", before))))
 
 
+def _surroundings(text: str, start: int, end: int) -> int:
+    return zlib.crc32(f"{text[max(0, start - NEARBY):start]}\0{text[end:end + NEARBY]}".encode())
+
+
 def candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", vocabulary: str | None = None) -> DataFrame:
-    """(id, start, end, value, features...) of every candidate in every whole text; null texts have none."""
+    """(id, start, end, value, surroundings, features...) of every candidate in every whole text; null texts have none.
+
+    ``surroundings`` is a hash of the text on both sides.
+    """
     path = vocabulary or default_vocabulary()
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
 
@@ -103,34 +113,43 @@ def candidates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
         features = CandidateFeatures(read_pieces(path))
         for part in parts:
             rows = [
-                (doc, start, end, text[start:end], *features.of(text, start, end))
+                (doc, start, end, text[start:end], _surroundings(text, start, end), *features.of(text, start, end))
                 for doc, text in zip(part["id"], part["text"]) for start, end in find_candidates(text)]
-            yield pd.DataFrame(rows, columns=["id", "start", "end", "value", *FEATURES])
+            yield pd.DataFrame(rows, columns=["id", "start", "end", "value", "surroundings", *FEATURES])
 
     id_type = source.schema["id"].dataType.simpleString()
     found = source.mapInPandas(
-        find, f"id {id_type}, start bigint, end bigint, value string, " + ", ".join(f"{f} double" for f in FEATURES))
+        find, f"id {id_type}, start bigint, end bigint, value string, surroundings bigint, " + ", ".join(f"{f} double" for f in FEATURES))
     return found.withColumnRenamed("id", id_column)
 
 
-def label_by_form(found: DataFrame) -> DataFrame:
-    """First labels where nobody has reviewed findings yet: 1 for documented forms and assigned credentials.
+def label_by_evidence(found: DataFrame) -> DataFrame:
+    """First labels where nobody has reviewed findings yet, from what the forest doesn't see.
 
-    A value without a digit, one in no known form, and one that no credential
-    word assigns are labelled 0.
+    1 for values in a form that an issuer of credentials documents, without
+    the issuers' own examples.  0 for values that stand in several different
+    surroundings: a secret has one place and its copies, while words, names
+    and paths recur anywhere.  The label of all others is null.
     """
-    assigned = (F.col("assigned") == 1) & (F.col("credential_words") == 1) & (F.col("digits") > 0)
-    return found.withColumn("label", (F.regexp_like("value", F.lit(KNOWN_FORMS)) | assigned).cast("double"))
+    places = found.groupBy("value").agg(F.countDistinct("surroundings").alias("places")).where(F.col("places") >= LEAST_PLACES)
+    issued = F.regexp_like("value", F.lit(KNOWN_FORMS)) & ~F.contains(F.upper("value"), F.lit("EXAMPLE"))
+    return found.join(places, "value", "left").withColumn(
+        "label", F.when(issued, 1.0).when(F.col("places").isNotNull(), 0.0)).drop("places")
+
 
+def fit(labelled: DataFrame, trees: int = 40, sample_findings: int = SAMPLE_FINDINGS) -> RandomForestClassificationModel | float:
+    """Train on findings with a ``label`` of 0 or 1, on a random sample of about ``sample_findings`` of each.
 
-def fit(labelled: DataFrame, trees: int = 40, sample_findings: int = SAMPLE_FINDINGS) -> RandomForestClassificationModel:
-    """Train on findings with a ``label`` of 0 or 1, on a random sample of about ``sample_findings`` of each."""
-    sizes = {r["label"]: r["count"] for r in labelled.where("label in (0, 1)").groupBy("label").count().collect()}
+    Where only one label occurs there is nothing to tell apart: the
+    result is that label, the score of every finding; without labels it is 0.5.
+    """
+    labelled = labelled.where("label in (0, 1)")
+    sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     if len(sizes) < 2:
-        raise ValueError("findings of both labels are needed")
+        return float(next(iter(sizes), 0.5))
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample_findings / n))])
     draw = F.pmod(F.xxhash64("value", "start"), F.lit(1_000_000)) / 1_000_000.0
-    sample = _assembled(labelled.where("label in (0, 1)").where(draw < share[F.col("label")]))
+    sample = _assembled(labelled.where(draw < share[F.col("label")]))
     total = sum(sizes.values())
     weight = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, total / (2.0 * n))])
     forest = RandomForestClassifier(numTrees=trees, maxDepth=8, seed=1, weightCol="weight")
@@ -141,7 +160,11 @@ def _assembled(found: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(found)
 
 
-def classify(found: DataFrame, model: RandomForestClassificationModel) -> DataFrame:
+def classify(found: DataFrame, model: RandomForestClassificationModel | float) -> DataFrame:
     """``found`` with score, the probability of a real secret, and is_secret."""
-    scored = model.transform(_assembled(found)).withColumn("score", vector_to_array("probability")[1])
-    return scored.drop("features", "rawPrediction", "probability", "prediction").withColumn("is_secret", F.col("score") >= 0.5)
+    if isinstance(model, float):
+        scored = found.withColumn("score", F.lit(model))
+    else:
+        scored = model.transform(_assembled(found)).withColumn("score", vector_to_array("probability")[1]).drop(
+            "features", "rawPrediction", "probability", "prediction")
+    return scored.drop("surroundings").withColumn("is_secret", F.col("score") >= 0.5)

@@ -9,6 +9,9 @@ from skyledger.session import new_run_dir
 from skyledger.sources.tables import table_path
 
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def read_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, "documents"))
 
@@ -24,6 +27,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage: a lost executor costs a reread, not a new run of
     everything before, and later steps see the very same rows.
     """
-    path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_run_dir(spark, purpose)
+    # Nothing reads the write's shuffle files again; without this they stay until the driver collects garbage.
+    earlier = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, earlier)
+    return spark.read.schema(df.schema).parquet(path)
