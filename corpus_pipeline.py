@@ -14,6 +14,16 @@ from skyledger.llm.shared import read_documents, stored
 from skyledger.sources.tables import table_path
 
 
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Documents whose id is not in ``dropped``; rows without an id stay, rows that share one share its fate.
+
+    The ids are stored first, so that their size is known: while it is small
+    they are sent to the documents, and no text is shuffled.
+    """
+    ids = stored(dropped.select("doc_id").distinct(), "dropped-ids")
+    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     scored = quality.score(docs, jobs.quality_model(spark, base_dir), name="_quality")
@@ -23,14 +33,13 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id."""
     groups = near_duplicates.near_duplicate_groups(docs)
-    dropped = groups.where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, groups.where(~F.col("kept")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     leaks = decontaminate.find_leaks(docs, spark.read.parquet(table_path(base_dir, "benchmark")))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, leaks)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
