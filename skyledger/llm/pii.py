@@ -43,15 +43,32 @@ LEAST_CONTEXTS = 4  # different ones in which a term stands with an entity; fewe
 SKETCHES = 3  # of each text, to tell different texts from edited copies
 GENERALISE_AT, REMOVE_AT = 0.8, 0.95  # disclosed share of the entity's information
 
+BLOCK = 64
+
 _SPACE = r"[\x20\x09-\x0D]+"
 _SPANS = "array<struct<start:bigint,kind:int,end:bigint,value:string>>"  # this order sorts by place, then kind
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(items: Column) -> Column:
+    """An array in pieces of ``BLOCK`` items.
+
+    What runs along a long array step by step copies all it has made at each
+    step.  Within pieces that stays little, and only a sum or a
+    maximum of each piece has to be carried on to the next ones.
+    """
+    starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK))
+    return F.transform(starts, lambda at: F.slice(items, at, F.lit(BLOCK)))
+
+
 def find_spans(text: Column, pattern: Column, kind: int) -> Column:
     """Matches of a pattern with their places, in code points, end exclusive."""
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
     between = F.transform(F.split(text, pattern, -1), lambda x: F.length(x).cast("bigint"))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(_SPANS).alias("spans"))
 
     def place(seen: Column, item: Column) -> Column:
         begin = seen["at"] + item["gap"]
@@ -59,8 +76,20 @@ def find_spans(text: Column, pattern: Column, kind: int) -> Column:
         span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), item["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(seen["spans"], F.array(span)).alias("spans"))
 
-    pairs = F.zip_with(matches, F.slice(between, F.lit(1), F.size(matches)), lambda m, g: F.struct(m.alias("value"), g.alias("gap")))
-    return F.aggregate(pairs, start, place, lambda seen: seen["spans"])
+    def placed(blocks: Column, sizes: Column) -> Column:
+        def of_block(block: Column, number: Column) -> Column:
+            at = F.aggregate(F.slice(sizes, F.lit(1), number), F.lit(0).cast("bigint"), lambda n, size: n + size)
+            start = F.struct(at.alias("at"), F.array().cast(_SPANS).alias("spans"))
+            return F.aggregate(block, start, place, lambda seen: seen["spans"])
+
+        return F.flatten(F.transform(blocks, of_block))
+
+    def size(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0).cast("bigint"), lambda n, item: n + item["gap"] + F.length(item["value"]))
+
+    pairs = _with(matches, lambda m: F.zip_with(
+        m, F.slice(between, F.lit(1), F.size(m)), lambda value, gap: F.struct(value.alias("value"), gap.alias("gap"))))
+    return _with(pairs, lambda p: _with(_blocks(p), lambda blocks: _with(F.transform(blocks, size), lambda sizes: placed(blocks, sizes))))
 
 
 def _digits(value: Column) -> Column:
@@ -106,22 +135,25 @@ def sanitise(docs: DataFrame, text_column: str = "text") -> DataFrame:
     entity of the same text.  A null text has no spans and stays null; a text
     without personal data stays as it is.
     """
-    docs = docs.drop("spans", "safe_text")
-    text = F.col(text_column)
+    # All own columns lie in one, so that they can have any name.
+    rows = docs.drop("spans", "safe_text").select(F.struct("*").alias("row"))
+    text = F.col("row").getField(text_column)
     suspect = F.coalesce(F.regexp_like(text, F.lit("[0-9@]")), F.lit(False))
-    marked = docs.where(suspect).withColumn("_entities", entity_spans(text))
-    holding = marked.where(F.size("_entities") > 0).withColumn("_key", F.md5(text))
-    terms = disclosing_terms(docs.select(text.alias("text")), holding.select(text.alias("text"), "_key", "_entities"))
-    joined = holding.join(terms, "_key", "left").drop("_key")
-    quiet = docs.where(~suspect).withColumn("_entities", F.array().cast(_SPANS))
-    rest = quiet.unionByName(marked.where(F.size("_entities") == 0))
+    marked = rows.where(suspect).withColumn("entities", entity_spans(text))
+    holding = marked.where(F.size("entities") > 0).withColumn("key", F.md5(text))
+    # Stored, so that its size is known: while it is small no text has to be shuffled to meet it.
+    terms = stored(disclosing_terms(rows.select(text.alias("text")), holding.select(text.alias("text"), "key", "entities")), "term-spans")
+    joined = holding.join(terms, "key", "left").drop("key")
+    quiet = rows.where(~suspect).withColumn("entities", F.array().cast(_SPANS))
+    rest = quiet.unionByName(marked.where(F.size("entities") == 0))
     none = F.lit(None).cast("array<string>")
     both = joined.unionByName(rest.withColumn("general", none).withColumn("removed", none))
     spans = F.array_sort(F.concat(
-        F.transform("_entities", lambda s: s.withField("replacement", _placeholder(s["kind"]))),
+        F.transform("entities", lambda s: s.withField("replacement", _placeholder(s["kind"]))),
         _term_spans(text, F.col("general"), GENERAL_TERM), _term_spans(text, F.col("removed"), NO_TERM)))
-    out = both.withColumn("spans", spans).drop("_entities", "general", "removed")
-    return out.withColumn("safe_text", F.when(F.size("spans") > 0, _replaced(text, F.col("spans"))).otherwise(text))
+    out = both.select("row", spans.alias("spans"))
+    safe = F.when(F.size("spans") > 0, _replaced(text, F.col("spans"))).otherwise(text)
+    return out.select("row", "spans", safe.alias("safe_text")).select("row.*", "spans", "safe_text")
 
 
 def _placeholder(kind: Column) -> Column:
@@ -138,21 +170,36 @@ def _term_spans(text: Column, terms: Column, replacement: str) -> Column:
 
 def _replaced(text: Column, spans: Column) -> Column:
     """The text with each span replaced; of spans that overlap, the first one's replacement stands for all."""
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
+    zero = F.lit(0).cast("bigint")
+
+    def cut(source: Column, start: Column, end: Column) -> Column:
+        return F.substring(source, (start + 1).cast("int"), F.greatest(end - start, zero).cast("int"))
+
+    def furthest(ends: Column) -> Column:
+        return F.coalesce(F.array_max(ends), zero)
+
+    def of_block(block: Column, before: Column) -> Column:
+        """The text from ``before``, where all earlier spans have ended, to the end of the block's spans."""
+        def step(seen: Column, span: Column) -> Column:
+            added = F.concat(cut(seen["source"], seen["at"] - before, span["start"] - before), span["replacement"])
+            return F.struct(
+                F.greatest(seen["at"], span["end"]).alias("at"), seen["source"].alias("source"),
+                F.when(span["start"] >= seen["at"], F.concat(seen["done"], added)).otherwise(seen["done"]).alias("done"))
+
+        source = cut(text, before, furthest(F.transform(block, lambda s: s["end"])))
+        start = F.struct(before.alias("at"), source.alias("source"), F.lit("").alias("done"))
+        return F.aggregate(block, start, step, lambda seen: seen["done"])
 
-    def step(seen: Column, span: Column) -> Column:
-        before = F.substring(text, (seen["at"] + 1).cast("int"), (span["start"] - seen["at"]).cast("int"))
-        return F.when(
-            span["start"] >= seen["at"],
-            F.struct(span["end"].alias("at"), F.concat(seen["parts"], F.array(before, span["replacement"])).alias("parts")),
-        ).otherwise(F.struct(F.greatest(seen["at"], span["end"]).alias("at"), seen["parts"].alias("parts")))
+    def joined(blocks: Column, ends: Column) -> Column:
+        done = F.transform(blocks, lambda block, k: _with(furthest(F.slice(ends, F.lit(1), k)), lambda before: of_block(block, before)))
+        return F.concat(F.concat_ws("", done), cut(text, furthest(ends), F.length(text).cast("bigint")))
 
-    return F.aggregate(spans, start, step, lambda seen: F.concat(
-        F.concat_ws("", seen["parts"]), F.substring(text, (seen["at"] + 1).cast("int"), F.length(text))))
+    return _with(_blocks(spans), lambda blocks: _with(
+        F.transform(blocks, lambda block: furthest(F.transform(block, lambda s: s["end"]))), lambda ends: joined(blocks, ends)))
 
 
 def disclosing_terms(texts: DataFrame, holding: DataFrame) -> DataFrame:
-    """(_key, general, removed): terms to generalise and to remove in each text that holds entities.
+    """(key, general, removed): terms to generalise and to remove in each text that holds entities.
 
     All words of a text that holds an entity are candidates.  Shares are those of
     distinct texts: of all of them for a term, and of those around an entity for
@@ -162,33 +209,40 @@ def disclosing_terms(texts: DataFrame, holding: DataFrame) -> DataFrame:
     """
     around = stored(_contexts(holding), "entity-contexts")
     # No term has more contexts than its entity, so the words of all other texts can stay where they are.
-    frequent = around.groupBy("entity").agg(_evidence().alias("contexts"), F.countDistinct("_key").alias("with_entity")).where(
+    frequent = around.groupBy("entity").agg(_evidence().alias("contexts"), F.countDistinct("key").alias("with_entity")).where(
         F.col("contexts") >= LEAST_CONTEXTS)
     frequent = stored(frequent.drop("contexts"), "frequent-entities")
-    around = around.join(frequent.select("entity"), "entity", "left_semi")
+    around = stored(around.join(frequent.select("entity"), "entity", "left_semi"), "frequent-contexts")
+    keys = stored(around.select("key").distinct(), "frequent-keys")
     words = F.array_distinct(F.split(F.lower("text"), _SPACE))
     terms = F.filter(words, lambda w: F.regexp_like(w, F.lit(r"^[^0-9@\\]*\p{L}{2}[^0-9@\\]*$")))
     beside = stored(
-        texts.withColumn("_key", F.md5("text")).join(around.select("_key").distinct(), "_key", "left_semi")
-        .select("_key", F.explode(terms).alias("term")).distinct(), "entity-words")
+        holding.select("key", "text").join(keys, "key", "left_semi").select("key", F.explode(terms).alias("term")).distinct(),
+        "entity-words")
+    total = texts.agg(F.countDistinct(F.xxhash64("text"))).first()[0]
+
+    def disclosed(with_term: str) -> Column:
+        """The share of an entity's information that a term gives away."""
+        return F.log(F.col("together") * total / (F.col(with_term) * F.col("with_entity"))) / F.log(total / F.col("with_entity"))
+
+    # A term is in no fewer texts than in those beside entities.  That alone tells that common words disclose nothing.
+    least = beside.groupBy("term").agg(F.count("*").alias("with_term"))
     support = (
-        around.join(beside, "_key").groupBy("entity", "term")
-        .agg(_evidence().alias("contexts"), F.countDistinct("_key").alias("together")).where(F.col("contexts") >= LEAST_CONTEXTS)
+        around.join(beside, "key").groupBy("entity", "term")
+        .agg(_evidence().alias("contexts"), F.countDistinct("key").alias("together")).where(F.col("contexts") >= LEAST_CONTEXTS)
+        .join(frequent.where(F.col("with_entity") < total), "entity").join(least, "term")
+        .where(disclosed("with_term") >= GENERALISE_AT).drop("contexts", "with_term")
     )
-    support = stored(support.select("entity", "term", "together"), "entity-terms")
+    support = stored(support, "entity-terms")
+    rare = stored(support.select("term").distinct(), "rare-terms")
     spread = (
         texts.select(F.xxhash64("text").alias("copy"), F.explode(words).alias("term"))
-        .join(support.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.countDistinct("copy").alias("with_term")))
-    total = texts.agg(F.countDistinct(F.xxhash64("text")).alias("total"))
-    share = F.log(F.col("together") * F.col("total") / (F.col("with_term") * F.col("with_entity"))) / F.log(
-        F.col("total") / F.col("with_entity"))
-    disclosed = (
-        support.join(spread, "term").join(frequent, "entity").join(F.broadcast(total))  # one row
-        .where("total > with_entity").select("entity", "term", share.alias("share")).where(F.col("share") >= GENERALISE_AT)
-    )
+        .join(rare, "term", "left_semi").groupBy("term").agg(F.countDistinct("copy").alias("with_term")))
+    found = support.join(spread, "term").select("entity", "term", disclosed("with_term").alias("share")).where(
+        F.col("share") >= GENERALISE_AT)
     return (
-        around.select("_key", "entity").distinct().join(disclosed, "entity").join(beside, ["_key", "term"])
-        .groupBy("_key", "term").agg(F.max("share").alias("share")).groupBy("_key").agg(
+        around.select("key", "entity").distinct().join(found, "entity").join(beside, ["key", "term"])
+        .groupBy("key", "term").agg(F.max("share").alias("share")).groupBy("key").agg(
             F.collect_list(F.when(F.col("share") < REMOVE_AT, F.col("term"))).alias("general"),
             F.collect_list(F.when(F.col("share") >= REMOVE_AT, F.col("term"))).alias("removed"))
     )
@@ -201,22 +255,35 @@ def _evidence() -> Column:
 
 
 def _contexts(holding: DataFrame) -> DataFrame:
-    """(entity, _key, left, right, sketch0...): hashes of the words on either side of each entity, and of its text.
+    """(entity, key, left, right, sketch0...): hashes of the words on either side of each entity, and of its text.
 
-    A sketch is the least hash of all pairs of neighbouring words: texts that
-    share most of their pairs mostly have the same one.
+    The words of a side reach to the next value of the same kind at most.  A sketch is the least
+    hash of all pairs of neighbouring words: texts that share most of their pairs mostly have the same one.
     """
     words = F.split(F.lower("text"), _SPACE)
-    pairs = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.xxhash64(a, b))
+    pairs = _with(words, lambda w: F.zip_with(w, F.slice(w, F.lit(2), F.size(w)), lambda a, b: F.xxhash64(a, b)))
     sketches = [F.array_min(F.transform("pairs", lambda h, k=k: F.xxhash64(h, F.lit(k)))).alias(f"sketch{k}") for k in range(SKETCHES)]
-    each = holding.withColumn("pairs", pairs).select("_key", "text", *sketches, F.explode("_entities").alias("span"))
-    reach = 40 * CONTEXT_WORDS  # characters that surely hold the words
-    before = F.substring("text", F.greatest(F.col("span.start") - reach, F.lit(0)).cast("int") + 1,
-                         F.least(F.col("span.start"), F.lit(reach)).cast("int"))
-    after = F.substring("text", (F.col("span.end") + 1).cast("int"), F.lit(reach))
-    left = F.filter(F.split(F.lower(before), _SPACE), lambda w: w != "")
-    right = F.filter(F.split(F.lower(after), _SPACE), lambda w: w != "")
-    return each.select(
-        F.xxhash64("span.kind", "span.value").alias("entity"), "_key",
-        F.xxhash64(F.slice(F.reverse(left), 1, CONTEXT_WORDS)).alias("left"),
-        F.xxhash64(F.slice(right, 1, CONTEXT_WORDS)).alias("right"), *[f"sketch{k}" for k in range(SKETCHES)]).distinct()
+
+    def sides(gap: Column) -> Column:
+        near = F.filter(F.split(F.lower(gap), _SPACE), lambda w: w != "")
+        return _with(near, lambda w: F.struct(
+            F.xxhash64(F.slice(w, F.lit(1), F.lit(CONTEXT_WORDS))).alias("right"),
+            F.xxhash64(F.slice(F.reverse(w), F.lit(1), F.lit(CONTEXT_WORDS))).alias("left")))
+
+    def of_kind(number: int, kind: str, pattern: str) -> Column:
+        found = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
+        gaps = F.transform(F.split("text", F.lit(pattern), -1), sides)
+        each = _with(gaps, lambda g: F.zip_with(
+            F.zip_with(found, g, lambda value, side: F.struct(value.alias("value"), side["left"].alias("left"))),
+            F.slice(g, F.lit(2), F.size(g)),
+            lambda match, side: F.struct(
+                match["value"].alias("value"), F.xxhash64(F.lit(number), match["value"]).alias("entity"),
+                match["left"].alias("left"), side["right"].alias("right"))))
+        valid = F.filter(each, lambda s: s["value"].isNotNull() & _valid(kind)(s))
+        return F.when(F.exists("entities", lambda s: s["kind"] == number), valid)
+
+    none = F.array().cast("array<struct<value:string,entity:bigint,left:bigint,right:bigint>>")
+    spans = F.concat(*[F.coalesce(of_kind(n, *kind), none) for n, kind in enumerate(PATTERNS.items())])
+    each = holding.withColumn("pairs", pairs).select("key", *sketches, spans.alias("spans")).select(
+        "key", *[f"sketch{k}" for k in range(SKETCHES)], F.explode("spans").alias("span"))
+    return each.select("span.entity", "key", "span.left", "span.right", *[f"sketch{k}" for k in range(SKETCHES)]).distinct()

@@ -72,6 +72,16 @@ def test_copies_do_not_hide_words_that_give_an_address_away(spark):
     assert len(found) == 100 and all("Zorblax" not in r.safe_text for r in found)
 
 
+def test_texts_full_of_personal_data_and_any_column_names(spark):
+    """The addresses are made up for the test."""
+    text = "start " + " ".join(f"user{k}@a{k}.example x" for k in range(5000)) + " end"
+    columns = ["doc_id", "text", "general", "removed", "_key", "key", "row", "entities"]
+    row, empty = pii.sanitise(spark.createDataFrame([(1, text, *"abcdef"), (2, "", *"abcdef")], columns)).orderBy("doc_id").collect()
+    assert row["safe_text"] == "start " + " ".join(["[EMAIL] x"] * 5000) + " end"
+    assert all(text[s["start"]:s["end"]] == s["value"] for s in row["spans"]) and len(row["spans"]) == 5000
+    assert [row[c] for c in columns[2:]] == list("abcdef") and (empty["spans"], empty["safe_text"]) == ([], "")
+
+
 def test_words_far_from_an_address_can_give_it_away(spark):
     """Letters, nicknames and addresses are made up for the test."""
     rng = random.Random(6)
