@@ -18,7 +18,6 @@ learning the weights and scoring are plain scans of those.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator
 from functools import partial
 
@@ -28,6 +27,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from skyledger.llm.packing import by_size
 from skyledger.llm.shared import stored
@@ -52,9 +52,9 @@ def score_texts(docs: DataFrame, training: str, id_column: str = "doc_id", text_
     source = docs.select(
         F.col(id_column).alias("id"), F.col(text_column).alias("text"),
         F.coalesce(F.col(training), F.lit(False)).alias("train"))
-    id_type = source.schema["id"].dataType.simpleString()
-    chunks = stored(source.mapInArrow(_name_chunks, f"chunk bigint, id {id_type}, text string, train boolean"), "ngram-chunks")
-    parts = chunks.drop("id").mapInArrow(_local_counts, "place int, size int, chunk bigint, hashes binary, counts binary")
+    id_type, ids = source.schema["id"].dataType.simpleString(), to_arrow_type(source.schema["id"].dataType)
+    chunks = stored(source.mapInArrow(_pack_chunks, "chunk bigint, docs binary"), "ngram-chunks")
+    parts = chunks.mapInArrow(_local_counts, "place int, size int, chunk bigint, hashes binary, counts binary")
     totals = stored(
         parts.groupBy("place", "size").applyInArrow(
             _add_up, "chunk bigint, size int, place int, hashes binary, counts binary, tokens bigint, types bigint"),
@@ -63,7 +63,7 @@ def score_texts(docs: DataFrame, training: str, id_column: str = "doc_id", text_
     counted = totals.where("chunk is not null").drop("tokens", "types")
     seen = stored(
         chunks.groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInArrow(
-            _token_counts, f"id {id_type}, train boolean, ends bigint, own binary, pair binary"), "ngram-tokens")
+            partial(_token_counts, ids), f"id {id_type}, train boolean, ends bigint, own binary, pair binary"), "ngram-tokens")
     histogram = (
         seen.where("train").select("ends", "own", "pair")
         .mapInArrow(partial(_held_out, tokens), "context int, bigram int, unigram int, n double")
@@ -76,32 +76,32 @@ def score_texts(docs: DataFrame, training: str, id_column: str = "doc_id", text_
     ).withColumnRenamed("id", id_column)
 
 
-def _name_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the texts by chunks of bounded size."""
-    number, size = TaskContext.get().partitionId() << 24, 0
+def _pack_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of bounded size, each with the texts of one numbered chunk, compressed together."""
+    number, parts, size = TaskContext.get().partitionId() << 24, [], 0
+
+    def packed() -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, parts[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            for part in parts:
+                writer.write_batch(part)
+        return pa.record_batch({"chunk": pa.array([number], pa.int64()), "docs": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+
     for batch in batches:
         for part in by_size(batch, "text", CHUNK_BYTES):
-            if size and size + part.column("text").nbytes > CHUNK_BYTES:
-                number, size = number + 1, 0
+            if parts and size + part.column("text").nbytes > CHUNK_BYTES:
+                yield packed()
+                number, parts, size = number + 1, [], 0
+            parts.append(part)
             size += part.column("text").nbytes
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(part), number)), *part.columns], names=["chunk", "id", "text", "train"])
+    if parts:
+        yield packed()
 
 
-def _whole_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
-    """Rows of one chunk together.  A chunk that two tasks read comes in two parts, whose counts are added up like any."""
-    number, parts = None, []
-    for batch in batches:
-        chunks = batch.column("chunk").to_numpy()
-        cuts = np.flatnonzero(np.diff(chunks, prepend=chunks[:1] - 1, append=chunks[-1:] + 1))
-        for low, high in itertools.pairwise(cuts.tolist()):
-            if parts and chunks[low] != number:
-                yield number, pa.Table.from_batches(parts)
-                parts = []
-            number = int(chunks[low])
-            parts.append(batch.slice(low, high - low))
-    if parts:
-        yield number, pa.Table.from_batches(parts)
+def _unpack(docs: bytes) -> tuple[pa.Table, pa.Array]:
+    """The texts of a chunk: their rows, and the column of texts in one piece."""
+    table = pa.ipc.open_stream(docs).read_all().combine_chunks()
+    return table, pa.concat_arrays(table.column("text").chunks)
 
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,8 +120,9 @@ def _distinct(column: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _local_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for number, part in _whole_chunks(batches):
-        tokens, bigrams, first = token_hashes(part.column("text").combine_chunks())
+    for number, packed in ((n.as_py(), docs.as_py()) for batch in batches for n, docs in zip(*batch.columns)):
+        part, texts = _unpack(packed)
+        tokens, bigrams, first = token_hashes(texts)
         learn = np.repeat(part.column("train").to_numpy().astype(bool), np.diff(first))
         rows = []
         for size, column in ((1, tokens), (2, bigrams)):
@@ -178,14 +179,14 @@ def _add_up(key: tuple, table: pa.Table) -> pa.Table:
         ("counts", pa.binary()), ("tokens", pa.int64()), ("types", pa.int64())]))
 
 
-def _token_counts(key: tuple, docs: pa.Table, totals: pa.Table) -> pa.Table:
+def _token_counts(ids: pa.DataType, key: tuple, chunk: pa.Table, totals: pa.Table) -> pa.Table:
     """For each text of a chunk, how often each of its tokens and bigrams occurs in all texts to learn from."""
     schema = pa.schema([
-        ("id", docs.schema.field("id").type), ("train", pa.bool_()), ("ends", pa.int64()), ("own", pa.binary()), ("pair", pa.binary())])
-    if not docs.num_rows:
+        ("id", ids), ("train", pa.bool_()), ("ends", pa.int64()), ("own", pa.binary()), ("pair", pa.binary())])
+    if not chunk.num_rows:
         return schema.empty_table()
-    texts = docs.column("text").combine_chunks()
-    tokens, bigrams, first = token_hashes(texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts)
+    docs, texts = _unpack(chunk.column("docs")[0].as_py())
+    tokens, bigrams, first = token_hashes(texts)
     learn = np.repeat(docs.column("train").to_numpy().astype(bool), np.diff(first))
     rows = totals.select(["size", "hashes", "counts"]).to_pylist()
     found = []

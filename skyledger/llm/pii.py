@@ -233,13 +233,17 @@ def disclosing_terms(texts: DataFrame, holding: DataFrame) -> DataFrame:
         .join(frequent.where(F.col("with_entity") < total), "entity").join(least, "term")
         .where(disclosed("with_term") >= GENERALISE_AT).drop("contexts", "with_term")
     )
-    support = stored(support, "entity-terms")
-    rare = stored(support.select("term").distinct(), "rare-terms")
-    spread = (
-        texts.select(F.xxhash64("text").alias("copy"), F.explode(words).alias("term"))
-        .join(rare, "term", "left_semi").groupBy("term").agg(F.countDistinct("copy").alias("with_term")))
-    found = support.join(spread, "term").select("entity", "term", disclosed("with_term").alias("share")).where(
-        F.col("share") >= GENERALISE_AT)
+    # Nor in fewer than in a part of all texts, which spares looking for the words of everyday in every text.
+    for part in (64, 1):
+        support = stored(support, "entity-terms")
+        rare = stored(support.select("term").distinct(), "rare-terms")
+        copies = texts.select("text", F.xxhash64("text").alias("copy")).where(F.pmod("copy", F.lit(part)) == 0)
+        spread = (
+            copies.select("copy", F.explode(words).alias("term")).join(rare, "term", "left_semi")
+            .groupBy("term").agg(F.countDistinct("copy").alias("with_term")))
+        support = support.join(spread, "term", "left").withColumn("share", disclosed("with_term")).where(
+            F.col("with_term").isNull() | (F.col("share") >= GENERALISE_AT)).drop("with_term", *["share"] * (part > 1))
+    found = support.select("entity", "term", "share")
     return (
         around.select("key", "entity").distinct().join(found, "entity").join(beside, ["key", "term"])
         .groupBy("key", "term").agg(F.max("share").alias("share")).groupBy("key").agg(
