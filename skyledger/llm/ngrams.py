@@ -33,7 +33,8 @@ from skyledger.llm.packing import by_size
 from skyledger.llm.shared import stored
 from skyledger.llm.wordhash import hash_words, mix
 
-CHUNK_BYTES = 12_000_000
+CHUNK_BYTES = 10_000_000
+SCAN_BYTES = 2_000_000  # packed counts that are worked on at once, to keep memory low
 PLACES = 256  # the first byte of an n-gram's hash names the place that counts it
 END = np.uint64(0x5EED0FE0D0C5)
 CONTEXT_BUCKETS = 24
@@ -146,6 +147,17 @@ def _unpacked(planes: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).reshape(-1).view("<u8")
 
 
+def _packed_counts(counts: np.ndarray) -> bytes:
+    """As ``_packed``, with half the bytes where they do; the first byte tells how many a value has."""
+    width = 4 if counts.max(initial=0) < 2**32 else 8
+    return bytes([width]) + np.ascontiguousarray(counts.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T).tobytes()
+
+
+def _unpacked_counts(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8, offset=1).reshape(packed[0], -1)
+    return np.ascontiguousarray(planes.T).reshape(-1).view(f"<u{packed[0]}").astype(np.int64)
+
+
 def _packed_hashes(ascending: np.ndarray) -> bytes:
     return _packed(np.diff(ascending, prepend=np.uint64(0)))
 
@@ -198,14 +210,14 @@ def _token_counts(ids: pa.DataType, key: tuple, chunk: pa.Table, totals: pa.Tabl
                 counts[np.searchsorted(hashes, _unpacked_hashes(row["hashes"]))] = _unpacked(row["counts"])
         if size == 1:
             ends = int(counts[hashes.searchsorted(END)])
-        found.append([_packed(part) for part in np.split(counts[at], first[1:-1])])
+        found.append([_packed_counts(part) for part in np.split(counts[at], first[1:-1])])
     return pa.table([docs.column("id"), docs.column("train"), pa.array([ends] * len(docs), pa.int64()),
                      *(pa.array(x, pa.binary()) for x in found)], schema=schema)
 
 
 def _counts(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """For each token of some texts: counts of itself, of the token before and of both; and where each text begins."""
-    own, pair = ([_unpacked(x).astype(np.int64) for x in batch.column(c).to_pylist()] for c in ("own", "pair"))
+    own, pair = ([_unpacked_counts(x) for x in batch.column(c).to_pylist()] for c in ("own", "pair"))
     first = np.cumsum([0, *map(len, own)])
     own, pair = np.concatenate(own), np.concatenate(pair)
     before = np.concatenate([[0], own[:-1]])
@@ -223,10 +235,8 @@ def _held_out(tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         with np.errstate(divide="ignore", invalid="ignore"):
             return np.where(top > 0, np.round(-STEPS * np.log2(top / np.maximum(bottom, 1))), -1).astype(np.int64)
 
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        own, before, pair, _ = _counts(batch)
+    for part in (part for batch in batches for part in by_size(batch, "own", SCAN_BYTES)):
+        own, before, pair, _ = _counts(part)
         own, before, pair = own - 1, before - 1, pair - 1
         cell = (_context(before).astype(np.int64) << 40) | (grid(pair, before) + 1 << 20) | (grid(own, tokens - 1) + 1)
         cells, n = np.unique(cell, return_counts=True)
@@ -257,16 +267,14 @@ def mixture_weights(histogram: pd.DataFrame, types: int, rounds: int = 60) -> np
 
 
 def _score(tokens: int, types: int, weights: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        own, before, pair, first = _counts(batch)
+    for part in (part for batch in batches for part in by_size(batch, "own", SCAN_BYTES)):
+        own, before, pair, first = _counts(part)
         base = np.log10((own + SMOOTHING) / (tokens + SMOOTHING * (types + 1)))
         mix_of = weights[_context(before)]
         chance = mix_of[:, 0] * pair / np.maximum(before, 1) + mix_of[:, 1] * own / max(tokens, 1) + mix_of[:, 2] / (types + 1)
         begin = first[:-1]  # every text has its end token, so no text is empty here
         yield pa.record_batch([
-            batch.column("id"), pa.array(np.diff(first)), pa.array(np.add.reduceat((own > 0).astype(np.int64), begin)),
+            part.column("id"), pa.array(np.diff(first)), pa.array(np.add.reduceat((own > 0).astype(np.int64), begin)),
             pa.array(np.full(len(begin), tokens), pa.int64()), pa.array(np.add.reduceat(base, begin)),
             pa.array(np.add.reduceat(np.log10(chance), begin))],
             names=["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
