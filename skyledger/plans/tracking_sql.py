@@ -127,3 +127,43 @@ SELECT entity, iata_code, valid_from, valid_to, icao_code, faa_code, name, (
              ELSE coalesce(f.departure_iata = p.iata_code, false) OR coalesce(f.arrival_iata = p.iata_code, false) END) AS flights
 FROM periods p WHERE action = 'upsert'
 """
+
+CLOSE_APPROACHES_SQL = STORED_SQL + r"""
+, p AS (
+  SELECT aircraft_id, last_update, CAST(latitude AS DOUBLE) AS latitude, CAST(longitude AS DOUBLE) AS longitude, altitude,
+    CAST(floor(epoch(last_update) / 60) AS BIGINT) AS minute
+  FROM stored WHERE NOT onground AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+),
+n AS (SELECT *, minute + d AS near_minute FROM p, (SELECT unnest([-1, 0, 1]) AS d)),
+m AS (
+  SELECT a.aircraft_id, b.aircraft_id AS other_id, a.last_update AS a_at, b.last_update AS b_at,
+    abs(a.altitude::BIGINT - b.altitude::BIGINT) AS gap, """ + DISTANCE_KM_SQL.format(a="a", b="b") + r""" AS km
+  FROM p a JOIN n b ON a.minute = b.near_minute AND a.aircraft_id < b.aircraft_id
+  WHERE abs(epoch(a.last_update) - epoch(b.last_update)) <= 60
+)
+SELECT aircraft_id, other_id, count(*) AS meetings, min(least(a_at, b_at)) AS first_at, max(greatest(a_at, b_at)) AS last_at,
+  min(km) AS closest_km, min(gap) AS altitude_gap
+FROM m WHERE km <= 5 GROUP BY aircraft_id, other_id
+"""
+
+MISSED_CONNECTIONS_SQL = SNAPSHOTS_CTE + CURRENT_CTE + r"""
+SELECT a.sequence_number, a.carrier_iata, a.arrival_iata, a.estimated_arrival_time AS scheduled_arrival,
+  count(b.sequence_number) AS connections,
+  count(b.sequence_number) FILTER (WHERE a.state IS NOT DISTINCT FROM 'Cancelled' OR b.state IS NOT DISTINCT FROM 'Cancelled'
+    OR epoch_us(coalesce(b.actual_departure_time, b.estimated_departure_time))
+      - epoch_us(coalesce(a.actual_arrival_time, a.estimated_arrival_time)) < 2700000000) AS missed
+FROM current_rows a LEFT JOIN current_rows b
+  ON b.carrier_iata = a.carrier_iata AND b.departure_iata = a.arrival_iata AND b.arrival_iata <> a.departure_iata
+  AND b.sequence_number <> a.sequence_number
+  AND epoch_us(b.estimated_departure_time) - epoch_us(a.estimated_arrival_time) BETWEEN 2700000000 AND 14400000000
+GROUP BY ALL
+"""
+
+LATE_DELAY_WINDOWS_SQL = SNAPSHOTS_CTE + r"""
+, w AS (SELECT *, to_timestamp(floor(epoch(updated_at) / 3600) * 3600) AT TIME ZONE 'UTC' AS hour_start FROM flights
+  WHERE sequence_number IS NOT NULL AND updated_at IS NOT NULL)
+SELECT departure_iata, hour_start, count(DISTINCT sequence_number) AS flights,
+  count(DISTINCT sequence_number) FILTER (WHERE departure_is_delayed) AS delayed
+FROM w WHERE epoch_us(received_at) <= epoch_us(hour_start) + 90000000000
+GROUP BY departure_iata, hour_start
+"""
