@@ -1,18 +1,19 @@
 """Benchmark questions inside documents, also with other numbers, names or units.
 
 Every text is brought to a template: numbers, names and units become typed
-placeholders, the other words are lower-cased without punctuation.  Windows of
-five template words are joined by hash with those of the benchmark.  A document
-holds an item when it has at least half of the item's windows and the values in
-the placeholders match up: one value of the item always stands for the same
-value of the document, as in a question asked anew with other figures.  A
-document may hold an item several times with different figures, so the values are
-compared within each occurrence.
-
-Items made of little but numbers and names have no template to speak of, and
-short ones no window; and capitals tell no names where all words have them.  So a
-document also holds an item when it has half of the windows of the item's very
-words in any case, or all words of an item shorter than a window.
+placeholders, the other words are lower-cased without punctuation.  A window is
+a run of at least five template words that goes on until it holds three ordinary
+ones, so a formula takes part however many numbers it has.  Windows are joined by
+hash with those of the benchmark.  A document holds an item when it has at least
+half of the item's windows and the values in the placeholders match up: one value
+of the item always stands for the same value of the document, as in a question
+asked anew with other figures.  A document may hold an item several times with
+different figures, so the values are compared within each occurrence.
+
+An item with fewer ordinary words than that, but two at least, is compared as one
+whole template.  Capitals tell no names where all words have them.  So a document
+also holds an item when it has half of the windows of the item's very words in any
+case, or all words of an item shorter than a window.
 """
 
 from __future__ import annotations
@@ -23,15 +24,19 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.flags import hash_flags, may_hold
+from skyledger.llm.packing import by_size
 from skyledger.llm.shared import stored
 from skyledger.llm.wordhash import hash_spans, hash_words, mix, text_buffer, word_bounds
 
 WINDOW = 5
-LITERAL_WORDS = 3  # of a window; one with more placeholders fits too many texts
+ORDINARY_WORDS = 3  # of a window; one with fewer fits too many texts
+WHOLE_ORDINARY_WORDS = 2  # of an item that is compared as a whole
+BYTES_AT_ONCE = 4 << 20  # of text, to bound a task's memory
+TEMPLATE, WHOLE = 0, -1  # forms of a window; other numbers are the size of a run of the very words
 
 # Words for units of measure, money and time that may follow a number.
 UNITS = """
@@ -51,6 +56,7 @@ _UPPER[ord("A"):ord("Z") + 1] = True
 _SENTENCE_END = np.zeros(256, dtype=bool)
 _SENTENCE_END[[ord(c) for c in ".!?:"]] = True
 _UNIT_HASHES = np.sort(hash_words(pa.array(UNITS)).hashes)
+_VARIABLE_HASHES = hash_words(pa.array(list("bcdefghjklmnopqrstuvwxyz"))).hashes
 _NUMBER, _NAME, _UNIT = (np.uint64(0xF1E1D000 + k) for k in range(3))
 
 
@@ -58,7 +64,8 @@ def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     """Template words, the words themselves, whether each is a placeholder, and where each text begins.
 
     A word with a digit is a number.  A unit counts only after a number.  A name
-    is a capitalised word that does not begin a sentence.  Punctuation alone is no word.
+    is a capitalised word that does not begin a sentence, or a single letter other
+    than "a" and "i", as variables have.  Punctuation alone is no word.
     """
     written, edges = text_buffer(texts)
     capital = _UPPER[written[word_bounds(written, edges)[0]]]
@@ -73,6 +80,7 @@ def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
         after_end = np.concatenate([[True], _SENTENCE_END[data[ends[:-1] - 1]]])
         after_end[np.minimum(np.searchsorted(starts, offsets[:-1]), len(starts) - 1)] = True
         name = capital & ~after_end & ~number
+        name |= np.isin(words, _VARIABLE_HASHES)
         words, number, name = words[real], number[real], name[real]
     else:
         name = number
@@ -87,58 +95,92 @@ def template(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return out, words, number | name | unit, np.searchsorted(starts, offsets)
 
 
-def _window_rows(rows: DataFrame, present: np.ndarray | None = None, short: Iterable[int] = ()) -> DataFrame:
-    """(id, literal, place, window, slots) per window of a text.
+def _window_ends(slot: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Where the template window that begins at each word ends; 0 if its text ends before."""
+    n = len(slot)
+    ordinary = np.flatnonzero(~slot)
+    third = np.searchsorted(ordinary, np.arange(n)) + ORDINARY_WORDS - 1
+    ends = np.append(ordinary + 1, np.full(ORDINARY_WORDS, n + WINDOW))[np.minimum(third, len(ordinary))]
+    ends = np.maximum(ends, np.arange(n) + WINDOW)
+    return np.where(ends <= np.repeat(first[1:], np.diff(first)), ends, 0)
+
 
-    Template windows have few placeholders, whose values are in ``slots``, and a
-    ``literal`` of 0.  Literal windows are that many of the words themselves,
-    numbers and names included.
-    A benchmark item shorter than a window is one literal window.  With
-    ``present`` flags the rows are documents: only windows that may be among the
-    flagged ones are given, literal ones also in the sizes of ``short``, and none
-    twice that is the same in both forms.
+def _window_rows(rows: DataFrame, present: np.ndarray | None = None, sizes: Iterable[tuple[int, int]] = ()) -> DataFrame:
+    """(id, form, place, window, size, slots) per window of a text.
+
+    ``form`` is ``TEMPLATE``, ``WHOLE``, or the size of a run of the very words,
+    numbers and names included.  ``slots`` are the values in the placeholders of the
+    first two.  A benchmark item shorter than a window is one run of its words.
+    With ``present`` flags the rows are documents: only windows that may be among
+    the flagged ones are given, in the forms and ``sizes`` that the benchmark has.
     """
     shared = None if present is None else rows.sparkSession.sparkContext.broadcast(present)
-    sizes = sorted(short) if shared is not None else range(1, WINDOW)
+    longest = max((size for form, size in sizes if form == TEMPLATE), default=0)
+    wholes = sorted({size for form, size in sizes if form == WHOLE})
+    runs = sorted({size for form, size in sizes if form > 0})
+
+    def spans(slot: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Form, begins and ends of the windows of a batch."""
+        ends = _window_ends(slot, first)
+        lengths, begins = np.diff(first), np.arange(len(slot))
+        text_end = np.repeat(first[1:], lengths)
+        if shared is None:
+            at = np.flatnonzero(ends)
+            yield TEMPLATE, at, ends[at]
+            ordinary = np.concatenate([[0], np.cumsum(~slot)])
+            ordinary = ordinary[first[1:]] - ordinary[first[:-1]]
+            short = np.flatnonzero((ordinary >= WHOLE_ORDINARY_WORDS) & (ordinary < ORDINARY_WORDS) & (lengths >= WINDOW))
+            yield WHOLE, first[short], first[short + 1]
+            for size in range(1, WINDOW + 1):
+                fits = begins + size <= text_end if size == WINDOW else np.repeat(lengths == size, lengths) & (begins + size == text_end)
+                yield size, begins[fits], begins[fits] + size
+        else:
+            at = np.flatnonzero((ends > 0) & (ends - begins <= longest))
+            yield TEMPLATE, at, ends[at]
+            for form, size in [*((WHOLE, n) for n in wholes), *((n, n) for n in runs)]:
+                at = begins[begins + size <= text_end]
+                yield form, at, at + size
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in by_size(whole, "text", BYTES_AT_ONCE)):
             shape, words, slot, first = template(batch.column("text"))
             text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-            slots = np.concatenate([[0], np.cumsum(slot)])
-            for literal in (0, WINDOW, *sizes):
-                size = literal or WINDOW
-                hashes = _runs(words if literal else shape, size)
-                n = len(hashes)
-                good = text[:n] == text[size - 1:]
-                if not literal:
-                    good &= slots[size:] - slots[:n] <= WINDOW - LITERAL_WORDS
-                elif size < WINDOW and shared is None:
-                    good &= np.diff(first)[text[:n]] == size
-                elif size == WINDOW and shared is not None:
-                    good &= slots[size:] > slots[:n]
+            of_shape, of_words = RunHashes(shape), RunHashes(words)
+            for form, begins, ends in spans(slot, first):
+                hashes = (of_words if form > 0 else of_shape).of(begins, ends)
                 if shared is not None:
-                    good &= may_hold(shared.value, hashes)
-                at = np.flatnonzero(good)
-                around = at[:, None] + np.arange(0 if literal else WINDOW)
-                values = [w[s].view(np.int64) for w, s in zip(words[around], slot[around])]
+                    good = may_hold(shared.value, hashes)
+                    begins, ends, hashes = begins[good], ends[good], hashes[good]
+                values = [[] if form > 0 else words[b:e][slot[b:e]].view(np.int64) for b, e in zip(begins, ends)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(text[at])), pa.array(np.full(len(at), literal), pa.int32()),
-                     pa.array(at - first[text[at]], pa.int64()), pa.array(hashes[at].view(np.int64)),
-                     pa.array(values, pa.list_(pa.int64()))],
-                    names=["id", "literal", "place", "window", "slots"])
+                    [batch.column("id").take(pa.array(text[begins])), pa.array(np.full(len(begins), form), pa.int32()),
+                     pa.array(begins - first[text[begins]], pa.int64()), pa.array(hashes.view(np.int64)),
+                     pa.array(ends - begins, pa.int64()), pa.array(values, pa.list_(pa.int64()))],
+                    names=["id", "form", "place", "window", "size", "slots"])
 
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(find, f"id {id_type}, literal int, place bigint, window bigint, slots array<bigint>")
+    return rows.mapInArrow(find, f"id {id_type}, form int, place bigint, window bigint, size bigint, slots array<bigint>")
+
+
+class RunHashes:
+    """Hashes of runs of words, each in the same time however long the run is.
+
+    The words are the digits of a number in an odd base; a run is the difference of
+    two of its beginnings, moved to the same place by the base's inverse.
+    """
+
+    BASE = 0x9E3779B97F4A7C15
 
+    def __init__(self, words: np.ndarray):
+        self.back = self._powers(pow(self.BASE, -1, 1 << 64), len(words))
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(words) * self._powers(self.BASE, len(words))[:-1], dtype=np.uint64)])
 
-def _runs(words: np.ndarray, size: int) -> np.ndarray:
-    """Hash of each run of ``size`` words of a batch, also across texts."""
-    n = max(0, len(words) - size + 1)
-    hashes = words[:n].copy()
-    for k in range(1, size):
-        hashes = mix(hashes * np.uint64(0x9E3779B97F4A7C15) + words[k:n + k])
-    return hashes
+    @staticmethod
+    def _powers(base: int, n: int) -> np.ndarray:
+        return np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, base, np.uint64)]), dtype=np.uint64)
+
+    def of(self, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[begins]) * self.back[begins] + (ends - begins).astype(np.uint64))
 
 
 def find_leaks(
@@ -158,14 +200,19 @@ def find_leaks(
     """
     items = stored(_window_rows(
         benchmark.select(F.col(item_column).alias("id"), F.col(item_text_column).alias("text")).where("id is not null")
-    ).select(F.col("id").alias("item"), "literal", F.col("place").alias("at"), "window", F.col("slots").alias("theirs")).distinct(), "benchmark-windows")
-    sizes = items.groupBy("item", "literal").agg(F.countDistinct("window").alias("windows"), (F.max("at") + WINDOW).alias("words"))
-    short = [r.literal for r in items.where(F.col("literal").between(1, WINDOW - 1)).select("literal").distinct().collect()]
+    ).select(F.col("id").alias("item"), "form", F.col("place").alias("at"), "window", "size", F.col("slots").alias("theirs")).distinct(), "benchmark-windows")
+    forms = items.groupBy("item", "form").agg(F.countDistinct("window").alias("windows"), F.max(F.col("at") + F.col("size")).alias("words"))
+    sizes = [tuple(r) for r in items.select("form", F.when(F.col("form") != TEMPLATE, F.col("size")).alias("size")).distinct().collect()]
+    longest = items.where(F.col("form") == TEMPLATE).agg(F.max("size")).first()[0] or 0
+    sizes = [(form, longest if form == TEMPLATE else size) for form, size in sizes]
+
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
+    windows = stored(_window_rows(source, hash_flags(items, "window"), sizes).select("id", "place", "window", "slots").distinct(), "document-windows")
+    pairs = windows.select("id", "window").distinct().join(rarest_windows(items, forms, least_share), "window").select("id", "item", "form").distinct()
     hits = (
-        _window_rows(source, hash_flags(items, "window"), short).drop("literal").distinct().join(items, "window")
-        .groupBy("id", "item", "literal").agg(F.collect_list(F.struct("place", "at", "window", "slots", "theirs")).alias("hits"))
-        .join(sizes, ["item", "literal"]).where(F.size(F.array_distinct("hits.window")) >= F.col("windows") * least_share)
+        pairs.join(items.drop("size"), ["item", "form"]).join(windows, ["id", "window"])
+        .groupBy("id", "item", "form").agg(F.collect_list(F.struct("place", "at", "window", "slots", "theirs")).alias("hits"))
+        .join(forms, ["item", "form"]).where(F.size(F.array_distinct("hits.window")) >= F.col("windows") * least_share)
     )
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,6 +235,19 @@ def find_leaks(
     return best.select(F.col("id").alias(id_column), F.col("item").alias(item_column), "best.*")
 
 
+def rarest_windows(items: DataFrame, forms: DataFrame, least_share: float) -> DataFrame:
+    """(item, form, window): so many of each item's rarest windows that no document with enough of all lacks them all.
+
+    A phrase that stands in many items is thus looked up for few of them.
+    """
+    each = items.select("item", "form", "window").distinct()
+    common = each.groupBy("window").agg(F.count("*").alias("items"))
+    order = Window.partitionBy("item", "form").orderBy("items", "window")
+    enough = F.col("windows") - F.ceil(F.col("windows") * least_share) + 1
+    return each.join(common, "window").withColumn("rank", F.row_number().over(order)).join(forms, ["item", "form"]).where(
+        F.col("rank") <= enough).select("item", "form", "window")
+
+
 def best_occurrence(hits: list[tuple], words: int, least: float) -> tuple[int, int, int] | None:
     """(matched, slots, consistent) of the best match of an item of ``words`` words, or None.
 

@@ -2,10 +2,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm import chat, packing, pii, vector_search
+from skyledger.llm import chat, decontaminate, packing, pii, vector_search
 from skyledger.llm.decontaminate import find_leaks
 from skyledger.llm.tokens import default_tokenizer
 
@@ -173,7 +174,40 @@ def test_questions_of_numbers_and_short_ones_are_found(spark):
     rows = [(k, f"First some words. {item}? Then others.") for k, item in enumerate(items)]
     rows += [(10, "Solve 4x + 6 = 30 for y"), (11, "What is 1 + 2 * 9 - 5"), (12, "define the entropy"), (13, "entropy"), (14, None)]
     found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
-    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (1, 1), (2, 2)]
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (1, 1), (2, 2), (10, 0), (11, 1)]
+
+
+def test_a_phrase_of_many_questions_is_looked_up_for_few(spark):
+    """The questions are made up for the test."""
+    rng = random.Random(8)
+    def word():
+        return "".join(rng.choices("bcdfglmnprst", k=7))
+    items = [(k, f"Which of the following is the best {' '.join(word() for _ in range(9))}") for k in range(200)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    rows = [(k, f"Which of the following is the best {word()} {word()}") for k in range(300)] + [(1000 + k, t) for k, t in items[:20]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, benchmark).collect()} == {(1000 + k, k) for k in range(20)}
+    windows = decontaminate._window_rows(benchmark.toDF("id", "text")).withColumnRenamed("id", "item")
+    forms = windows.groupBy("item", "form").agg(F.countDistinct("window").alias("windows"))
+    looked_up = decontaminate.rarest_windows(windows, forms, 0.5)
+    assert looked_up.groupBy("window").agg(F.countDistinct("item").alias("items")).where("items > 1").isEmpty()
+
+
+def test_windows_equal_a_plain_search():
+    """Texts of many numbers: the windows found at once are those found word by word."""
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices(["12", "7", "sum", "of", "then", "x"], k=rng.randint(0, 30))) for _ in range(200)]
+    shape, _, slot, first = decontaminate.template(pa.array(texts))
+    ends = decontaminate._window_ends(slot, first)
+    hashes = decontaminate.RunHashes(shape)
+    same = {}
+    for begin, stop in zip(first, first[1:]):
+        for at in range(begin, stop):
+            fits = [e for e in range(at + 5, stop + 1) if (~slot[at:e]).sum() >= 3]
+            assert ends[at] == (fits[0] if fits else 0)
+            if fits:
+                same.setdefault(tuple(shape[at:fits[0]]), set()).add(int(hashes.of(np.array([at]), np.array(fits[:1]))[0]))
+    assert all(len(h) == 1 for h in same.values()) and len(set.union(*same.values())) == len(same) > 100
 
 
 def test_exact_wording_is_found_in_any_case(spark):
