@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm import chat, decontaminate, packing, pii, vector_search
+from skyledger.llm import chat, decontaminate, packing, pii, tokens, vector_search
 from skyledger.llm.decontaminate import find_leaks
 from skyledger.llm.tokens import default_tokenizer
 
@@ -252,3 +252,26 @@ def test_a_piece_goes_where_the_squares_grow_least(length, level):
             after[h + length] += h + length < 100
             change[int(h)] = int((after**2).sum())
     assert change[packer.best_level(length)] == min(change.values()) and packer.best_level(length) == level
+
+
+def test_words_are_tokenized_once_whatever_punctuation_ends_them(monkeypatch):
+    from tokenizers import Tokenizer
+
+    asked = []
+    plain_ids = tokens._ids
+    monkeypatch.setattr(tokens, "_ids", lambda tokenizer, texts: asked.extend(texts) or plain_ids(tokenizer, texts))
+    cached, plain = tokens.CachedTokenizer(default_tokenizer()), Tokenizer.from_file(default_tokenizer())
+    texts = [
+        "So the reshuffled words met again", "So the reshuffled, words... met; again!", "it's 'quoted' don't, x' s' (seen) 7, 7a. é, é–, –, ́, á,",
+        "one\ntwo, three.\nFour 中文, ½,  , <|endoftext|>, end\n\n,", "a  b, c", "", " ", ",",
+    ]
+    for text in texts:
+        asked.clear()
+        assert np.frombuffer(cached.encode([text])[0], "<u4").tolist() == ids_of_whole(plain, text)
+        if text == texts[1]:
+            assert not any("words" in x or "reshuffled" in x for x in asked)
+
+
+def ids_of_whole(tokenizer, text):
+    tokenizer.encode_special_tokens = True
+    return tokenizer.encode(text, add_special_tokens=False).ids
