@@ -35,7 +35,7 @@ from skyledger.llm.wordhash import hash_spans, hash_words, mix, text_buffer, wor
 WINDOW = 5
 ORDINARY_WORDS = 3  # of a window; one with fewer fits too many texts
 WHOLE_ORDINARY_WORDS = 2  # of an item that is compared as a whole
-BYTES_AT_ONCE = 4 << 20  # of text, to bound a task's memory
+BYTES_AT_ONCE = 1 << 20  # of text, to bound a task's memory
 TEMPLATE, WHOLE = 0, -1  # forms of a window; other numbers are the size of a run of the very words
 
 # Words for units of measure, money and time that may follow a number.

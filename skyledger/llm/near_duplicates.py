@@ -205,27 +205,28 @@ def unit_ranges(batch: pa.RecordBatch) -> list[tuple[int, int]]:
 def _confirmed(source: DataFrame, promising: DataFrame, size: int, percent: int) -> DataFrame:
     """Links (a, b) between classes, confirmed on their full sets."""
 
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = hash_words(batch.column("text"))
-            sets = [shingle_set(words.of(i), size) for i in range(len(batch))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([set_node(x) for x in sets], pa.int64()), pa.array([x.tobytes() for x in sets], pa.binary())],
-                names=["node", "elements"],
-            )
-
-    # Most documents have no promising partner and leave before their texts are shuffled.
+    # Most documents have no promising partner and leave before anything of them is shuffled.
     wanted = stored(promising.select("id").distinct(), "wanted-documents")
     flags = source.sparkSession.sparkContext.broadcast(hash_flags(wanted.select(F.xxhash64("id").alias("hash")), "hash"))
 
-    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(may_hold(flags.value, batch.column("hash").to_numpy()))).select(["id", "text"])
-
+            batch = batch.filter(pa.array(may_hold(flags.value, batch.column("hash").to_numpy())))
+            if len(batch):
+                words = hash_words(batch.column("text"))
+                sets = [shingle_set(words.of(i), size) for i in range(len(batch))]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id"), pa.array([set_node(x) for x in sets], pa.int64()),
+                     pa.array([x.tobytes() for x in sets], pa.binary())],
+                    names=["id", "node", "elements"],
+                )
+
+    # One Python step before the join: with another after it, each task would hold two Python processes.
+    id_type = source.schema["id"].dataType.simpleString()
     sets = (
-        source.select("id", "text", F.xxhash64("id").alias("hash")).mapInArrow(possible, source.schema)
-        .join(wanted, "id", "left_semi").select("text")
-        .mapInArrow(full_sets, "node bigint, elements binary")
+        source.select("id", "text", F.xxhash64("id").alias("hash"))
+        .mapInArrow(full_sets, f"id {id_type}, node bigint, elements binary")
+        .join(wanted, "id", "left_semi").select("node", "elements")
     )
     # An id may occur on several rows; the name of the set tells which text is meant.
     rows = promising.drop("id").join(sets, "node").repartition("unit").sortWithinPartitions("unit")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import chat, decontaminate, packing, pii, tokens, vector_search
 from skyledger.llm.decontaminate import find_leaks
+from skyledger.llm.shared import stored
 from skyledger.llm.tokens import default_tokenizer
 
 PLAIN = {
@@ -254,6 +255,16 @@ def test_a_piece_goes_where_the_squares_grow_least(length, level):
     assert change[packer.best_level(length)] == min(change.values()) and packer.best_level(length) == level
 
 
+def test_texts_reach_python_in_batches_of_bounded_size(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": pa.array([batch.nbytes], pa.int64())})
+
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("some words "), 1000).alias("text"))
+    found = stored(texts.mapInArrow(sizes, "size bigint"), "batch-sizes").agg(F.sum("size"), F.max("size")).first()
+    assert found[0] > 33_000_000 and found[1] < 9_000_000
+
+
 def test_words_are_tokenized_once_whatever_punctuation_ends_them(monkeypatch):
     from tokenizers import Tokenizer
 
