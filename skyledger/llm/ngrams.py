@@ -11,7 +11,8 @@ scored with itself taken out of the counts.
 Counts do not fit in one place, and neither does a row per token pass through a
 shuffle cheaply.  So documents are handled in chunks, which are numbered and stored
 once.  A chunk sends each of its distinct n-grams once, with its own count, to the
-place that adds them up, and gets back only the totals that differ from its own.
+place that adds them up, and gets back, in the same order, how often each occurs
+elsewhere.  So no hash travels twice.
 Texts and totals meet once; what is kept of that are the counts of each token, and
 learning the weights and scoring are plain scans of those.
 """
@@ -24,6 +25,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,7 +60,7 @@ def score_texts(docs: DataFrame, training: str, id_column: str = "doc_id", text_
     parts = chunks.mapInArrow(_local_counts, "place int, size int, chunk bigint, hashes binary, counts binary")
     totals = stored(
         parts.groupBy("place", "size").applyInArrow(
-            _add_up, "chunk bigint, size int, place int, hashes binary, counts binary, tokens bigint, types bigint"),
+            _add_up, "chunk bigint, size int, place int, elsewhere binary, tokens bigint, types bigint"),
         "ngram-totals")
     tokens, types = totals.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("types"), F.lit(0))).first()
     counted = totals.where("chunk is not null").drop("tokens", "types")
@@ -167,7 +169,7 @@ def _unpacked_hashes(planes: bytes) -> np.ndarray:
 
 
 def _add_up(key: tuple, table: pa.Table) -> pa.Table:
-    """Total counts of the n-grams of one place; each chunk gets those that differ from its own."""
+    """Total counts of the n-grams of one place; each chunk gets what the others add to its own."""
     place, size = key[0].as_py(), key[1].as_py()
     packed = table.column("hashes").to_pylist()
     hashes = np.concatenate([_unpacked_hashes(x) for x in packed])
@@ -175,20 +177,19 @@ def _add_up(key: tuple, table: pa.Table) -> pa.Table:
     lengths = [len(x) // 8 for x in packed]
     _, at = np.unique(hashes, return_inverse=True)
     sums = np.bincount(at, counts).astype(np.int64)
-    total = sums[at]
-    other = total != counts
+    elsewhere = sums[at] - counts
+    compressor = zstandard.ZstdCompressor()
     rows, low = [], 0
     for chunk, length in zip(table.column("chunk").to_pylist(), lengths):
-        part = slice(low, low + length)
+        part = elsewhere[low:low + length]
         low += length
-        if other[part].any():
-            rows.append({"chunk": chunk, "size": size, "place": place, "hashes": _packed_hashes(hashes[part][other[part]]),
-                         "counts": _packed(total[part][other[part]])})
+        if part.any():
+            rows.append({"chunk": chunk, "size": size, "place": place, "elsewhere": compressor.compress(_packed_counts(part))})
     if size == 1:
         rows.append({"size": size, "place": place, "tokens": int(sums.sum()), "types": int((sums > 0).sum())})
     return pa.Table.from_pylist(rows, schema=pa.schema([
-        ("chunk", pa.int64()), ("size", pa.int32()), ("place", pa.int32()), ("hashes", pa.binary()),
-        ("counts", pa.binary()), ("tokens", pa.int64()), ("types", pa.int64())]))
+        ("chunk", pa.int64()), ("size", pa.int32()), ("place", pa.int32()), ("elsewhere", pa.binary()),
+        ("tokens", pa.int64()), ("types", pa.int64())]))
 
 
 def _token_counts(ids: pa.DataType, key: tuple, chunk: pa.Table, totals: pa.Table) -> pa.Table:
@@ -200,14 +201,16 @@ def _token_counts(ids: pa.DataType, key: tuple, chunk: pa.Table, totals: pa.Tabl
     docs, texts = _unpack(chunk.column("docs")[0].as_py())
     tokens, bigrams, first = token_hashes(texts)
     learn = np.repeat(docs.column("train").to_numpy().astype(bool), np.diff(first))
-    rows = totals.select(["size", "hashes", "counts"]).to_pylist()
+    rows = totals.select(["size", "place", "elsewhere"]).to_pylist()
     found = []
     for size, column in ((1, tokens), (2, bigrams)):
         hashes, at, counts = _distinct(column, learn)
         counts = counts.astype(np.int64)
         for row in rows:
             if row["size"] == size:
-                counts[np.searchsorted(hashes, _unpacked_hashes(row["hashes"]))] = _unpacked(row["counts"])
+                more = _unpacked_counts(zstandard.decompress(row["elsewhere"]))
+                low = np.searchsorted(hashes, np.uint64(row["place"]) << np.uint64(56))
+                counts[low:low + len(more)] += more
         if size == 1:
             ends = int(counts[hashes.searchsorted(END)])
         found.append([_packed_counts(part) for part in np.split(counts[at], first[1:-1])])
