@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes the documents that the one before kept, and is written as
-Parquet before the next one reads it.
+Each stage takes the documents that the one before kept, and writes its result
+as Parquet before it returns it.  So its Python steps get texts by their size,
+whatever settings the session has where the result is used.
 """
 
 from __future__ import annotations
@@ -27,30 +28,30 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def keep_good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     scored = quality.score(docs, jobs.quality_model(spark, base_dir), name="_quality")
-    return scored.where(F.col("_quality") >= jobs.ACCEPT_AT).select(*docs.columns)
+    return stored(scored.where(F.col("_quality") >= jobs.ACCEPT_AT).select(*docs.columns), "pipeline-quality")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id."""
     groups = near_duplicates.near_duplicate_groups(docs)
-    return without(docs, groups.where(~F.col("kept")))
+    return stored(without(docs, groups.where(~F.col("kept"))), "pipeline-near-duplicates")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     leaks = decontaminate.find_leaks(docs, spark.read.parquet(table_path(base_dir, "benchmark")))
-    return without(docs, leaks)
+    return stored(without(docs, leaks), "pipeline-decontamination")
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Replace personal data and the words that disclose it."""
     safe = pii.sanitise(docs).drop("text").withColumnRenamed("safe_text", "text")
-    return safe.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
+    return stored(safe.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns), "pipeline-personal-data")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into sequences."""
-    return packing.pack(docs)
+    return stored(packing.pack(docs), "pipeline-packing")
 
 
 STAGES = [
@@ -65,6 +66,6 @@ STAGES = [
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """All stages over the documents of ``base_dir``; the pieces of the packed sequences."""
     docs = read_documents(spark, base_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, base_dir), f"pipeline-{name}")
+    for _, stage in STAGES:
+        docs = stage(spark, docs, base_dir)
     return docs

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.flags import hash_flags, may_hold
 from skyledger.llm.packing import by_size
-from skyledger.llm.shared import stored
+from skyledger.llm.shared import releasing, stored
 from skyledger.llm.wordhash import hash_spans, hash_words, mix, text_buffer, word_bounds
 
 WINDOW = 5
@@ -159,7 +159,7 @@ def _window_rows(rows: DataFrame, present: np.ndarray | None = None, sizes: Iter
                     names=["id", "form", "place", "window", "size", "slots"])
 
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(find, f"id {id_type}, form int, place bigint, window bigint, size bigint, slots array<bigint>")
+    return rows.mapInArrow(releasing(find), f"id {id_type}, form int, place bigint, window bigint, size bigint, slots array<bigint>")
 
 
 class RunHashes:
@@ -229,7 +229,7 @@ def find_leaks(
 
     id_type, item_type = (hits.schema[c].dataType.simpleString() for c in ("id", "item"))
     found = hits.mapInArrow(
-        judge, f"id {id_type}, item {item_type}, matched bigint, windows bigint, slots bigint, consistent bigint")
+        releasing(judge), f"id {id_type}, item {item_type}, matched bigint, windows bigint, slots bigint, consistent bigint")
     best = found.groupBy("id", "item").agg(
         F.max_by(F.struct("matched", "windows", "slots", "consistent"), F.struct(F.col("matched") / F.col("windows"), "matched")).alias("best"))
     return best.select(F.col("id").alias(id_column), F.col("item").alias(item_column), "best.*")

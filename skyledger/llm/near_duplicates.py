@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.components import connected_components
 from skyledger.llm.flags import hash_flags, may_hold
 from skyledger.llm.registers import BANDS, BUCKETS, ROWS_PER_BAND, band_keys, estimated_jaccard, registers
-from skyledger.llm.shared import stored
+from skyledger.llm.shared import releasing, stored
 from skyledger.llm.wordhash import hash_words, mix, shingles
 
 BLOCK = 256  # members of a bucket that are compared with each other, or with another block, at once
@@ -103,7 +103,7 @@ def _signatures(source: DataFrame, size: int) -> DataFrame:
 
     id_type = source.schema["id"].dataType.simpleString()
     return source.mapInArrow(
-        sign, f"id {id_type}, n_shingles bigint, node bigint, registers binary, bands array<bigint>")
+        releasing(sign), f"id {id_type}, n_shingles bigint, node bigint, registers binary, bands array<bigint>")
 
 
 def _units(members: DataFrame) -> DataFrame:
@@ -150,7 +150,7 @@ def _promising(classes: DataFrame, percent: int) -> DataFrame:
                         kept[rest] |= near
             yield batch.filter(pa.array(kept)).select(["unit", "side", "bucket", "node", "id", "registers"])
 
-    return units.repartition("unit").sortWithinPartitions("unit").mapInArrow(keep, units.schema)
+    return units.repartition("unit").sortWithinPartitions("unit").mapInArrow(releasing(keep), units.schema)
 
 
 def _worth_checking(signature, keys, side, band, i, rest, least) -> np.ndarray:
@@ -225,7 +225,7 @@ def _confirmed(source: DataFrame, promising: DataFrame, size: int, percent: int)
     id_type = source.schema["id"].dataType.simpleString()
     sets = (
         source.select("id", "text", F.xxhash64("id").alias("hash"))
-        .mapInArrow(full_sets, f"id {id_type}, node bigint, elements binary")
+        .mapInArrow(releasing(full_sets), f"id {id_type}, node bigint, elements binary")
         .join(wanted, "id", "left_semi").select("node", "elements")
     )
     # An id may occur on several rows; the name of the set tells which text is meant.
@@ -237,7 +237,7 @@ def _confirmed(source: DataFrame, promising: DataFrame, size: int, percent: int)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([a for a, _ in found], pa.int64()), pa.array([b for _, b in found], pa.int64())], names=["a", "b"])
 
-    return rows.mapInArrow(link, "a bigint, b bigint")
+    return rows.mapInArrow(releasing(link), "a bigint, b bigint")
 
 
 def _unit_links(unit: pa.RecordBatch, percent: int) -> list[tuple[int, int]]:

@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.shared import releasing
 from skyledger.llm.tokens import CachedTokenizer, default_tokenizer
 
 END_OF_DOCUMENT = 1
@@ -139,7 +140,7 @@ def pack(
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_name = source.schema["id"].dataType.simpleString()
     return source.mapInArrow(
-        work, f"id {id_name}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
+        releasing(work), f"id {id_name}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
     ).withColumnRenamed("id", id_column)
 
 

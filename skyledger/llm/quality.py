@@ -18,6 +18,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.shared import release_memory
+
 DICTIONARY_BYTES = 112_640
 SAMPLE_TEXTS = 2500  # of each label, half for its dictionary and half for the calibration
 LONGEST_SAMPLE = 50_000  # characters; longer texts are scored whole but not learned from
@@ -132,5 +134,6 @@ def score(docs: DataFrame, model: QualityModel, text_column: str = "text", name:
     def probability(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(shared.value.scores(texts.fillna("").tolist()), dtype=float)
+        release_memory()
 
     return docs.withColumn(name, probability(F.col(text_column)))
