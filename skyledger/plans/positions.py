@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,7 +113,12 @@ def corrupt_record_quarantine_load(spark: SparkSession, base_dir: str, root: str
     root = root or new_run_dir(spark, "quarantine")
     side = root + "/quarantine"
     scanned = J.scan_lines(read_table(spark, base_dir, POSITION_LINES))
-    load_positions(spark, J.quarantine_corrupt(scanned, side), root, "lines")
+    # Three writes read the scan.  Stored, each line is parsed once, and the load's rules test values instead of parsing again.
+    scanned = scanned.withColumn("line", F.when(F.col("corrupt"), F.col("line"))).persist(StorageLevel.DISK_ONLY)
+    try:
+        load_positions(spark, J.quarantine_corrupt(scanned, side), root, "lines")
+    finally:
+        scanned.unpersist()
     return spark.read.parquet(side).select("line_id", "file_name", "line_no", "line")
 
 
