close_approaches: positions are made distinct once and shuffled once by cell

Symptom: finding close approaches shuffled about twelve times as much as it read.
Evidence: repeated reports were removed in three separate shuffles, one for each use of the positions. To learn which cells are full, both sides of the pairs were shuffled by cell, and then again for the pairs themselves.
Fix: the airborne positions are stored once, with only the columns the pairs need. Full cells are counted first; up to 100,000 of them go to every task, and beyond that they are joined by a shuffle as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 964 -> 514 s, shuffle 8.21 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 0.56 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4391 -> 2113 s, shuffle 49.56 -> 23.22 GB, spill 0.00 -> 0.00 GB, read 10.05 -> 3.35 GB, longest task 26 -> 20 s, peak JVM execution memory of a task 369 -> 403 MB; with hot keys, at 1 GB of input CPU 962 -> 532 s, shuffle 8.21 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 0.56 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 244 -> 244 MB.

@@ -12,6 +12,7 @@ NEAR_KM = 5.0
 NEAR_SECONDS = 60
 CELL = 4  # a cell is this many times as wide as what counts as near, in space and in time
 FULL_CELL = 2000  # positions; the pairs of a fuller cell are shared out among several tasks
+FEW_CELLS = 100_000  # so many full cells fit in every task's memory
 
 _AXES = ["x", "y", "z", "t"]
 
@@ -31,6 +32,7 @@ def _axes(at: Column, near_km: float, near_seconds: int) -> list[Column]:
 
 def close_approaches(
     positions: DataFrame, near_km: float = NEAR_KM, near_seconds: int = NEAR_SECONDS, full_cell: int = FULL_CELL,
+    few_cells: int = FEW_CELLS,
 ) -> DataFrame:
     """Pairs of aircraft with airborne positions at most ``near_km`` and ``near_seconds`` apart, whatever their altitudes.
 
@@ -38,9 +40,11 @@ def close_approaches(
     cell, where all positions stand that may be near one of the cell, so each
     pair is found once.  The first aircraft of a pair is the one that sorts
     first.  A full cell is cut into parts: each part looks up some of its positions
-    among all, so no task holds all pairs of a busy place.
+    among all, so no task holds all pairs of a busy place.  Up to ``few_cells`` full
+    cells are sent to every task; with more, positions are brought to them.
     """
     rows = on_globe(positions).where(~F.col("onground")).select("aircraft_id", "last_update", "latitude", "longitude", "altitude")
+    rows = rows.checkpoint()  # read three times; what makes positions distinct runs once
     rows = rows.select("*", *[a.alias(n) for a, n in zip(_axes(F.col("last_update"), near_km, near_seconds), _AXES)])
     place = F.struct("aircraft_id", "last_update", "latitude", "longitude", "altitude")
     own = rows.select(*[F.floor(F.col(a) / CELL).alias(a) for a in _AXES], place.alias("one"))
@@ -50,7 +54,9 @@ def close_approaches(
         cells = F.sequence(F.floor((F.col(axis) - reach) / CELL), F.floor((F.col(axis) + reach) / CELL))
         around = around.withColumn(axis, F.explode(cells))
 
-    full = own.groupBy(*_AXES).agg(F.ceil(F.count("*") / full_cell).alias("parts")).where("parts > 1")
+    full = own.groupBy(*_AXES).agg(F.ceil(F.count("*") / full_cell).alias("parts")).where("parts > 1").checkpoint()
+    if full.count() <= few_cells:
+        full = F.broadcast(full)
     parts = F.coalesce("parts", F.lit(1))
     own = own.join(full, _AXES, "left").withColumn("part", F.pmod(F.xxhash64("one"), parts)).drop("parts")
     around = around.join(full, _AXES, "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1))).drop("parts")

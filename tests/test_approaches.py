@@ -20,8 +20,8 @@ def _km(a, b):
     return 2 * 6371 * math.asin(min(1, math.sqrt(half)))
 
 
-@pytest.mark.parametrize("full_cell", [2000, 3])
-def test_close_approaches_equal_all_pairs(spark, full_cell):
+@pytest.mark.parametrize("full_cell, few_cells", [(2000, 1000), (3, 1000), (3, 0)])
+def test_close_approaches_equal_all_pairs(spark, full_cell, few_cells):
     rng = random.Random(3)
     centres = [(0, 180), (0, -180), (89.99, 20), (89.99, -160), (-90, 0), (50, 8), (50, 8)]
     rows = []
@@ -39,7 +39,7 @@ def test_close_approaches_equal_all_pairs(spark, full_cell):
             expected.setdefault((a[0], b[0]), []).append((_km(a[2:4], b[2:4]), min(a[1], b[1]), max(a[1], b[1]), a[4], b[4]))
     found = close_approaches(spark.createDataFrame(
         rows, "aircraft_id string, last_update timestamp, latitude decimal(9,6), longitude decimal(9,6), altitude int, onground boolean"),
-        full_cell=full_cell).collect()
+        full_cell=full_cell, few_cells=few_cells).collect()
     assert len(found) == len(expected) > 50
     for r in found:
         pairs = expected[r["aircraft_id"], r["other_id"]]
@@ -49,6 +49,16 @@ def test_close_approaches_equal_all_pairs(spark, full_cell):
         assert r["altitude_gap"] == min((abs(p[3] - p[4]) for p in pairs if None not in p[3:]), default=None)
 
 
+def test_close_approaches_shuffle_positions_once_by_cell(spark):
+    rows = [(a, START, Decimal(lat), Decimal(8), 100, False) for a, lat in (("A1", 50), ("A2", 50), ("A2", 50), ("A3", 51), (None, 50))]
+    positions = spark.createDataFrame(
+        rows, "aircraft_id string, last_update timestamp, latitude decimal(9,6), longitude decimal(9,6), altitude int, onground boolean")
+    found = close_approaches(positions.distinct())
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 3  # both sides of the pairs, and the pairs by aircraft
+    assert [(r.aircraft_id, r.other_id, r.meetings, r.closest_km) for r in found.collect()] == [("A1", "A2", 1, 0.0)]
+
+
 def test_missed_connections_at_the_limits(spark):
     def at(minutes):
         return None if minutes is None else START + dt.timedelta(minutes=minutes)
